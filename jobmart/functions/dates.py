@@ -65,7 +65,7 @@ def seconds_time_of_day(seconds: str | Column) -> Column:
 def year_month(date: str | Column) -> Column:
     """Calendar month label 'yyyy-MM' of a date."""
     d = _col(date)
-    return F.format_string("%04d-%02d", F.year(d), F.month(d))
+    return F.when(d.isNotNull(), F.format_string("%04d-%02d", F.year(d), F.month(d)))
 
 
 def listing_columns(listed_ms: str | Column = "listed_time") -> dict[str, Column]:
