@@ -113,7 +113,7 @@ def write_chart_datasets(snapshot: DataFrame, out_dir: str) -> DataFrame:
 
 # -- DuckDB statements of the chart datasets, used to test the Spark plans -------------
 
-_TOP_ROWS_CTES = STAR_CTES_SQL + """,
+TOP_ROWS_CTES_SQL = STAR_CTES_SQL + """,
 top AS (
   SELECT industry, COUNT(*) AS n_jobs FROM snapshot WHERE industry IS NOT NULL
   GROUP BY industry ORDER BY n_jobs DESC, industry LIMIT 10
@@ -134,19 +134,19 @@ FROM (SELECT industry, COUNT(*) AS n_jobs FROM snapshot WHERE industry IS NOT NU
       GROUP BY industry ORDER BY n_jobs DESC, industry LIMIT 10)
 """
 
-TOP_INDUSTRY_POSTINGS_SQL = _TOP_ROWS_CTES + "SELECT * FROM top_rows"
+TOP_INDUSTRY_POSTINGS_SQL = TOP_ROWS_CTES_SQL + "SELECT * FROM top_rows"
 
-VIEWS_VS_APPLIES_SQL = _TOP_ROWS_CTES + "SELECT job_id, industry, views, applies FROM top_rows"
+VIEWS_VS_APPLIES_SQL = TOP_ROWS_CTES_SQL + "SELECT job_id, industry, views, applies FROM top_rows"
 
 COMPANY_SIZE_SHARE_SQL = STAR_CTES_SQL + """
 SELECT company_size, COUNT(*) AS n, COUNT(*) / (SELECT COUNT(*) FROM snapshot) AS share
 FROM snapshot GROUP BY company_size
 """
 
-APPLICATION_TYPE_SHARE_SQL = _TOP_ROWS_CTES + """
+APPLICATION_TYPE_SHARE_SQL = TOP_ROWS_CTES_SQL + """
 SELECT application_type, COUNT(*) AS n, COUNT(*) / (SELECT COUNT(*) FROM top_rows) AS share
 FROM top_rows GROUP BY application_type
 """
 
 
-SALARY_BOX_SQL = _TOP_ROWS_CTES + box_stats_sql("top_rows", ["industry"], "med_salary")
+SALARY_BOX_SQL = TOP_ROWS_CTES_SQL + box_stats_sql("top_rows", ["industry"], "med_salary")

@@ -108,6 +108,17 @@ def with_measures(joined: DataFrame) -> DataFrame:
     ).withColumns({"views": counts.zero_if_null("views"), "applies": counts.zero_if_null("applies")})
 
 
+def salary_rows(enriched: DataFrame) -> DataFrame:
+    """DimSalaries: one row per joined row, keyed by its row_key."""
+    return enriched.select(F.col("row_key").alias("salary_id"), *SALARY_COLUMNS)
+
+
+def date_rows(enriched: DataFrame) -> DataFrame:
+    """DimDates: one row per joined row with UTC listing time and calendar parts."""
+    parts = dates.listing_columns("listed_time")
+    return enriched.select(F.col("row_key").alias("date_id"), *[parts[c].alias(c) for c in DATE_COLUMNS])
+
+
 @dataclass
 class Star:
     """Lazily built star-schema plans over the three raw inputs.
@@ -176,14 +187,11 @@ class Star:
 
     @cached_property
     def dim_salaries(self) -> DataFrame:
-        return self.enriched.select(F.col("row_key").alias("salary_id"), *SALARY_COLUMNS)
+        return salary_rows(self.enriched)
 
     @cached_property
     def dim_dates(self) -> DataFrame:
-        parts = dates.listing_columns("listed_time")
-        return self.enriched.select(
-            F.col("row_key").alias("date_id"), *[parts[c].alias(c) for c in DATE_COLUMNS]
-        )
+        return date_rows(self.enriched)
 
     # -- fact --------------------------------------------------------------------
     def fact_rows(self, keyed: bool = True) -> DataFrame:
