@@ -47,6 +47,14 @@ from jobmart.sources import tables
 log = logging.getLogger(__name__)
 
 AUDIT_TABLE = "ETLLog"
+# job_id -> landing file it was loaded from, kept by file-by-file loads.
+LINEAGE_TABLE = "FactLineage"
+LINEAGE = StructType.fromJson(
+    {"type": "struct", "fields": [
+        {"name": "job_id", "type": "long", "nullable": True, "metadata": {}},
+        {"name": "src_file", "type": "string", "nullable": True, "metadata": {}},
+    ]}
+)
 AUDIT_ACTION = "INSERT"
 AUDIT_TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 DAILY_RUN_AT = "09:00"
@@ -75,14 +83,18 @@ class Warehouse:
         return f"{self.path}/{name}"
 
     def schema(self, name: str) -> StructType:
-        return schemas.AUDIT_LOG if name == AUDIT_TABLE else schemas.STAR_TABLES[name]
+        if name == AUDIT_TABLE:
+            return schemas.AUDIT_LOG
+        if name == LINEAGE_TABLE:
+            return LINEAGE
+        return schemas.STAR_TABLES[name]
 
     def create_tables(self, audit_log: DataFrame | None = None) -> "Warehouse":
         """Create every missing table empty; an existing table is left as it is.
 
         ``audit_log`` seeds a new audit table with earlier entries.
         """
-        for name in [*schemas.STAR_TABLES, AUDIT_TABLE]:
+        for name in [*schemas.STAR_TABLES, AUDIT_TABLE, LINEAGE_TABLE]:
             rows = self.spark.createDataFrame([], self.schema(name))
             if name == AUDIT_TABLE and audit_log is not None:
                 rows = conform(audit_log, self.schema(name))
@@ -100,9 +112,13 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def new_rows(star: Star, wh: Warehouse) -> dict[str, DataFrame]:
-    """The rows a load would insert, keyed by table name (lazy plans over stored tables)."""
-    facts = star.fact_rows(keyed=True)
+def new_rows(facts: DataFrame, companies: DataFrame, wh: Warehouse) -> dict[str, DataFrame]:
+    """The rows a load inserts, keyed by table name (lazy plans over the stored tables).
+
+    ``facts`` are keyed fact rows (one per job, with ``row_key`` and the
+    salary and listing attributes of that row); ``companies`` are candidate
+    DimCompany rows, one per company.
+    """
     stored_jobs = wh.read("FactJobPostings").select("job_id")
     fresh = facts.join(stored_jobs, "job_id", "left_anti")
     # Surrogate keys continue above everything stored, keeping salary_id = date_id.
@@ -122,12 +138,13 @@ def new_rows(star: Star, wh: Warehouse) -> dict[str, DataFrame]:
     dates_ = fresh.select(F.col("__key").alias("date_id"), *[parts[c].alias(c) for c in DATE_COLUMNS])
     referenced = fresh.select("company_id").distinct()
     stored_companies = wh.read("DimCompany").select("company_id")
-    companies = (
-        star.company_rows(keyed=False)
-        .join(referenced, "company_id", "left_semi")
-        .join(stored_companies, "company_id", "left_anti")
+    new_companies = companies.join(referenced, "company_id", "left_semi").join(
+        stored_companies, "company_id", "left_anti"
     )
-    return {"DimCompany": companies, "DimSalaries": salaries, "DimDates": dates_, "FactJobPostings": fact}
+    out = {"DimCompany": new_companies, "DimSalaries": salaries, "DimDates": dates_, "FactJobPostings": fact}
+    if "src_file" in facts.columns:
+        out[LINEAGE_TABLE] = fresh.select("job_id", "src_file")
+    return out
 
 
 def violations(staged: dict[str, DataFrame], wh: Warehouse) -> DataFrame:
@@ -148,13 +165,17 @@ def violations(staged: dict[str, DataFrame], wh: Warehouse) -> DataFrame:
     return pk.unionByName(fk)
 
 
-def load_star(star: Star, wh: Warehouse, clock: Callable[[], str] = utc_clock) -> DataFrame:
-    """Insert what is new, then log it. Returns (table_name, rows_appended) per star table."""
+def load_rows(facts: DataFrame, companies: DataFrame, wh: Warehouse, clock: Callable[[], str] = utc_clock) -> dict[str, int]:
+    """Insert what is new among ``facts`` and ``companies``, then log it.
+
+    Returns rows appended per star table. Raises ``LoadRejected`` before any
+    append when keys clash.
+    """
     spark = wh.spark
     wh.create_tables()
     stage_dir = f"{wh.path}/_staging/{uuid.uuid4().hex[:12]}"
     staged = {}
-    for name, rows in new_rows(star, wh).items():
+    for name, rows in new_rows(facts, companies, wh).items():
         rows.write.mode("errorifexists").parquet(f"{stage_dir}/{name}")
         staged[name] = spark.read.schema(wh.schema(name)).parquet(f"{stage_dir}/{name}")
     bad = violations(staged, wh)
@@ -165,10 +186,19 @@ def load_star(star: Star, wh: Warehouse, clock: Callable[[], str] = utc_clock) -
     for name in schemas.STAR_TABLES:  # dimensions first, then the fact
         if counts[name]:
             wh.append(name, staged[name])
+    if LINEAGE_TABLE in staged and counts["FactJobPostings"]:
+        wh.append(LINEAGE_TABLE, staged[LINEAGE_TABLE])
     entries = audit_entries(spark, counts, wh.read(AUDIT_TABLE), clock())
     entries.write.mode("errorifexists").parquet(f"{stage_dir}/{AUDIT_TABLE}")
     wh.append(AUDIT_TABLE, spark.read.schema(wh.schema(AUDIT_TABLE)).parquet(f"{stage_dir}/{AUDIT_TABLE}"))
-    return spark.createDataFrame(
+    log.info("load appended %s", counts)
+    return counts
+
+
+def load_star(star: Star, wh: Warehouse, clock: Callable[[], str] = utc_clock) -> DataFrame:
+    """Load the star built from ``star``'s inputs. Returns (table_name, rows_appended)."""
+    counts = load_rows(star.fact_rows(keyed=True), star.company_rows(keyed=False), wh, clock)
+    return wh.spark.createDataFrame(
         [(name, int(n)) for name, n in counts.items()], "table_name string, rows_appended bigint"
     )
 
