@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from jobmart import schemas
 from jobmart.functions import counts, dates
+from jobmart.operators.joins import broadcast_if_small
 from jobmart.operators.ordering import dense_row_numbers, first_per_key
 from jobmart.sources import tables
 
@@ -148,7 +149,8 @@ class Star:
 
     @cached_property
     def lookup(self) -> DataFrame:
-        return company_lookup(self.companies, self.company_industries)
+        """The pre-joined lookups, broadcast to the posting scan when their size allows."""
+        return broadcast_if_small(company_lookup(self.companies, self.company_industries))
 
     @cached_property
     def joined(self) -> DataFrame:

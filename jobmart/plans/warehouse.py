@@ -26,6 +26,7 @@ import time
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -102,7 +103,11 @@ class Warehouse:
         return self
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema(name)).parquet(self.table_path(name))
+        """A stored table; a table not created yet reads as empty."""
+        try:
+            return self.spark.read.schema(self.schema(name)).parquet(self.table_path(name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema(name))
 
     def append(self, name: str, rows: DataFrame) -> None:
         conform(rows, self.schema(name)).write.mode("append").parquet(self.table_path(name))
@@ -112,21 +117,30 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def new_rows(facts: DataFrame, companies: DataFrame, wh: Warehouse) -> dict[str, DataFrame]:
-    """The rows a load inserts, keyed by table name (lazy plans over the stored tables).
+def new_rows(facts: DataFrame, companies: DataFrame, wh: Warehouse, stage_dir: str) -> dict[str, DataFrame]:
+    """The rows a load inserts, keyed by table name.
 
     ``facts`` are keyed fact rows (one per job, with ``row_key`` and the
     salary and listing attributes of that row); ``companies`` are candidate
-    DimCompany rows, one per company.
+    DimCompany rows, one per company. Everything that reads the tables about
+    to be appended to is staged under ``stage_dir`` first: the unseen facts,
+    the unseen companies they reference, and the key offset (the stored
+    maximum, one number). The fact, salary and date rows are projections of
+    the staged facts.
     """
+    spark = wh.spark
     stored_jobs = wh.read("FactJobPostings").select("job_id")
-    fresh = facts.join(stored_jobs, "job_id", "left_anti")
+    facts.join(stored_jobs, "job_id", "left_anti").write.mode("errorifexists").parquet(f"{stage_dir}/_facts")
+    fresh = spark.read.parquet(f"{stage_dir}/_facts")
+    referenced = fresh.select("company_id").distinct()
+    stored_companies = wh.read("DimCompany").select("company_id")
+    companies.join(referenced, "company_id", "left_semi").join(
+        stored_companies, "company_id", "left_anti"
+    ).write.mode("errorifexists").parquet(f"{stage_dir}/DimCompany")
     # Surrogate keys continue above everything stored, keeping salary_id = date_id.
-    top = wh.read("DimSalaries").select(F.col("salary_id").alias("k")).unionByName(
-        wh.read("DimDates").select(F.col("date_id").alias("k"))
-    )
-    offset = F.coalesce(top.select(F.max("k")).scalar(), F.lit(0).cast("bigint"))
-    fresh = fresh.withColumn("__key", F.col("row_key") + offset)
+    top = wh.read("DimSalaries").select(F.max("salary_id")).first()[0] or 0
+    top = max(top, wh.read("DimDates").select(F.max("date_id")).first()[0] or 0)
+    fresh = fresh.withColumn("__key", F.col("row_key") + F.lit(top).cast("bigint"))
     fact = fresh.select(
         *[
             (F.col("__key") if f.name in ("salary_id", "date_id") else F.col(f.name)).cast(f.dataType).alias(f.name)
@@ -136,12 +150,12 @@ def new_rows(facts: DataFrame, companies: DataFrame, wh: Warehouse) -> dict[str,
     salaries = fresh.select(F.col("__key").alias("salary_id"), *SALARY_COLUMNS)
     parts = dates.listing_columns("listed_time")
     dates_ = fresh.select(F.col("__key").alias("date_id"), *[parts[c].alias(c) for c in DATE_COLUMNS])
-    referenced = fresh.select("company_id").distinct()
-    stored_companies = wh.read("DimCompany").select("company_id")
-    new_companies = companies.join(referenced, "company_id", "left_semi").join(
-        stored_companies, "company_id", "left_anti"
-    )
-    out = {"DimCompany": new_companies, "DimSalaries": salaries, "DimDates": dates_, "FactJobPostings": fact}
+    out = {
+        "DimCompany": spark.read.schema(schemas.DIM_COMPANY).parquet(f"{stage_dir}/DimCompany"),
+        "DimSalaries": salaries,
+        "DimDates": dates_,
+        "FactJobPostings": fact,
+    }
     if "src_file" in facts.columns:
         out[LINEAGE_TABLE] = fresh.select("job_id", "src_file")
     return out
@@ -172,25 +186,26 @@ def load_rows(facts: DataFrame, companies: DataFrame, wh: Warehouse, clock: Call
     append when keys clash.
     """
     spark = wh.spark
-    wh.create_tables()
     stage_dir = f"{wh.path}/_staging/{uuid.uuid4().hex[:12]}"
-    staged = {}
-    for name, rows in new_rows(facts, companies, wh).items():
-        rows.write.mode("errorifexists").parquet(f"{stage_dir}/{name}")
-        staged[name] = spark.read.schema(wh.schema(name)).parquet(f"{stage_dir}/{name}")
+    staged = new_rows(facts, companies, wh, stage_dir)
     bad = violations(staged, wh)
     if bad.limit(1).count():
         examples = bad.limit(10).collect()
         raise LoadRejected(f"key violations, nothing written: {examples}")
-    counts = {name: staged[name].count() for name in schemas.STAR_TABLES}
+    n_facts = staged["FactJobPostings"].count()
+    counts = {
+        "DimCompany": staged["DimCompany"].count(),
+        "DimSalaries": n_facts,
+        "DimDates": n_facts,
+        "FactJobPostings": n_facts,
+    }
     for name in schemas.STAR_TABLES:  # dimensions first, then the fact
         if counts[name]:
             wh.append(name, staged[name])
-    if LINEAGE_TABLE in staged and counts["FactJobPostings"]:
+    if LINEAGE_TABLE in staged and n_facts:
         wh.append(LINEAGE_TABLE, staged[LINEAGE_TABLE])
-    entries = audit_entries(spark, counts, wh.read(AUDIT_TABLE), clock())
-    entries.write.mode("errorifexists").parquet(f"{stage_dir}/{AUDIT_TABLE}")
-    wh.append(AUDIT_TABLE, spark.read.schema(wh.schema(AUDIT_TABLE)).parquet(f"{stage_dir}/{AUDIT_TABLE}"))
+    if any(counts.values()):
+        wh.append(AUDIT_TABLE, audit_entries(spark, counts, wh.read(AUDIT_TABLE), clock()))
     log.info("load appended %s", counts)
     return counts
 
@@ -204,10 +219,14 @@ def load_star(star: Star, wh: Warehouse, clock: Callable[[], str] = utc_clock) -
 
 
 def audit_entries(spark: SparkSession, counts: dict[str, int], existing: DataFrame, when: str) -> DataFrame:
-    """One INSERT entry per table that gained rows, in load order, ids after the stored maximum."""
+    """One INSERT entry per table that gained rows, in load order, ids after the stored maximum.
+
+    The stored maximum is read before the entries are built, so appending
+    them does not read the table it writes.
+    """
     gained = [(i, name, int(n)) for i, (name, n) in enumerate(counts.items()) if n > 0]
     rows = spark.createDataFrame(gained, "ord int, table_name string, rows_appended bigint")
-    start = F.coalesce(existing.select(F.max("id")).scalar(), F.lit(0).cast("bigint"))
+    start = F.lit(existing.select(F.max("id")).first()[0] or 0).cast("bigint")
     # At most one row per star table: numbering them in one task is bounded.
     pos = F.row_number().over(Window.orderBy("ord"))
     return rows.select(
