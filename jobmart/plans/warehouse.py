@@ -109,6 +109,12 @@ class Warehouse:
         except AnalysisException:
             return self.spark.createDataFrame([], self.schema(name))
 
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL over the stored tables, each visible under its table name."""
+        for name in [*schemas.STAR_TABLES, AUDIT_TABLE]:
+            self.read(name).createOrReplaceTempView(name)
+        return self.spark.sql(query)
+
     def append(self, name: str, rows: DataFrame) -> None:
         conform(rows, self.schema(name)).write.mode("append").parquet(self.table_path(name))
 

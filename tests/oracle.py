@@ -80,3 +80,16 @@ def assert_same(df, root: str, sql: str, ordered: bool = False, rel: float = 1e-
                 assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-6), (g, w)
             else:
                 assert a == b, (g, w)
+
+
+def assert_frames_close(a, b, rel: float = 1e-9) -> None:
+    """Two Spark results hold the same rows, floats compared with a tolerance."""
+    got = sorted(spark_rows(a), key=_key)
+    want = sorted(spark_rows(b), key=_key)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    for g, w in zip(got, want):
+        for x, y in zip(g, w):
+            if isinstance(x, float) and isinstance(y, float):
+                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (g, w)
+            else:
+                assert x == y, (g, w)

@@ -21,6 +21,8 @@ def _write(path: str, text: str) -> None:
 
 
 def test_csv_dialect_and_null_tokens(spark, scratch):
+    # A made-up landing file: a quoted field with a comma, doubled quotes and a
+    # newline, then one line per missing-value token.
     tokens = ["", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>",
               "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
     lines = ["job_id,company_name,views"]
@@ -40,6 +42,7 @@ def test_csv_dialect_and_null_tokens(spark, scratch):
 
 
 def test_integer_columns_accept_float_text(spark, scratch):
+    # Made-up lookup rows with float-formatted and junk ids.
     _write(f"{scratch}/c.csv", "company_id,company_size\n12.0,7\n1713397508000.0,3\n1.5,2\nabc,1\n")
     got = csv_files.read_csv_typed(spark, f"{scratch}/c.csv", schemas.COMPANIES).collect()
     assert [r.company_id for r in got] == [12, 1713397508000, None, None]

@@ -33,6 +33,7 @@ def test_matches_duckdb(spark, folder, name, fn, sql):
 def test_count_text_rules(spark):
     from jobmart.functions.counts import parse_count
 
+    # Made-up scraped count texts, including junk and missing-value tokens.
     texts = ["12", "12.0", "0", "007", "12.5", "1,204", " 12", "12 ", "12\n", "", "NA", "N/A", "n/a",
              "null", "None", "NaN", "-", "unknown", "-3", "99999999999999999999", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")

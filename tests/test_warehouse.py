@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobmart.plans import star, warehouse as w
 from tests.conftest import sf
-from tests.oracle import assert_same
+from tests.oracle import assert_frames_close, assert_same
 
 
 def _counts(df):
@@ -59,7 +59,7 @@ def test_later_load_continues_keys(spark, scratch):
 def test_violation_writes_nothing(spark, scratch):
     wh = w.Warehouse(spark, f"{scratch}/wh").create_tables()
     s = star.Star.from_root(spark, sf("sf0.001"))
-    # A stored company listed twice breaks DimCompany's key, so the load must stop.
+    # Made-up stored rows: a company listed twice breaks DimCompany's key, so the load must stop.
     twice = spark.createDataFrame([(7, "A", "1", "X"), (7, "B", "2", "Y")], "company_id bigint, company_name string, company_size string, industry string")
     wh.append("DimCompany", twice)
     before = {t: wh.read(t).count() for t in ("DimCompany", "DimDates", "FactJobPostings", "ETLLog")}
@@ -116,3 +116,18 @@ def test_latest_counts_merge_is_idempotent_and_keeps_newer(spark):
     early = s.typed.where(F.col("src_row") <= 3000)
     stale = w.merge_latest_counts(once, early)
     assert stale.exceptAll(once).count() == 0
+
+
+def test_report_sql_over_stored_warehouse(spark, scratch):
+    """The reports run as SQL over a loaded warehouse equal the reports over the star."""
+    from jobmart.plans import reports
+
+    root = sf("odd")
+    s = star.Star.from_root(spark, root)
+    wh = w.Warehouse(spark, f"{scratch}/wh")
+    w.load_star(s, wh)
+    for name, fn in reports.REPORTS.items():
+        stored = wh.sql(reports.WAREHOUSE_REPORT_SQL[name])
+        built = fn(s.facts)
+        assert stored.columns == built.columns
+        assert_frames_close(stored, built)
