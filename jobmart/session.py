@@ -45,9 +45,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a plan that reads it.
+    """Write ``df`` as a Parquet table in the shared folder and return a plan that reads it.
 
-    A reliable checkpoint survives the loss of executors, unlike a local one.
+    The written table survives the loss of executors (unlike a local
+    checkpoint), costs one job (an RDD checkpoint computes its input twice
+    unless cached), and gives the optimizer real file sizes for later join
+    decisions.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
