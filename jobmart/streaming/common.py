@@ -72,14 +72,6 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows that batches before ``batch_id`` wrote to the batch-partitioned table at ``path``."""
-    df = read_or_none(spark, path)
-    if df is None or BATCH_COLUMN not in df.columns:
-        return None
-    return df.where(F.col(BATCH_COLUMN) < F.lit(batch_id))
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Replace batch ``batch_id``'s partition of the table at ``path``."""
     df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")

@@ -1,6 +1,7 @@
 """Streaming jobs over landing posting lines.
 
-* ``FirstLineOfJob`` passes on each job's first line in source order, once.
+* ``first_lines`` + ``FirstLineOfJob`` pass on each job's first line in
+  source order, once; the seen jobs live in Spark's state store.
 * ``CompanyEngagement`` keeps running totals per company from those lines.
 * ``postings_per_day_queries`` count lines and distinct jobs per UTC listing
   day with Spark's streaming state (``dropDuplicates`` then ``groupBy``).
@@ -21,7 +22,6 @@ from jobmart.plans.star import source_order
 from jobmart.session import new_run_dir
 from jobmart.streaming.common import (
     BATCH_COLUMN,
-    earlier_batches,
     postings_stream,
     read_or_none,
     run_foreach_batch,
@@ -33,29 +33,53 @@ LINE_COLUMNS = [f.name for f in schemas.POSTINGS_RAW.fields]
 DEFAULT_LATENESS_DAYS = 7
 
 
+FIRST_LINE_COLUMNS = [c for c in LINE_COLUMNS if c != "job_id"]
+
+
+def first_lines(stream: DataFrame) -> DataFrame:
+    """Per job, its first line so far in source order, kept in Spark's streaming state.
+
+    ``__seen`` is the micro-batch's own timestamp, so ``__first_seen`` and
+    ``__last_seen`` tell, for each job an update-mode batch touches, whether
+    this batch is the first to see it. Files arrive in source order, so a
+    job's first line never changes after its first batch. Work per batch
+    grows with the batch, not with the number of jobs seen before.
+    """
+    order = F.struct("ingested_at", "src_file", "src_row")
+    lines = stream.where(F.col("job_id").isNotNull()).withColumn("__seen", F.current_timestamp())
+    return lines.groupBy("job_id").agg(
+        F.min_by(F.struct(*FIRST_LINE_COLUMNS), order).alias("__first"),
+        F.min("__seen").alias("__first_seen"),
+        F.max("__seen").alias("__last_seen"),
+    )
+
+
 class FirstLineOfJob:
-    """foreachBatch step: emit each job's first line, once across all batches.
+    """foreachBatch step over ``first_lines`` updates: write each job's first line once.
 
-    Within a batch the first line per job is taken in source order; jobs
-    already emitted by an earlier batch are dropped by an anti join with the
-    emitted table, which is this job's state.
+    A batch writes the jobs it is the first to see to its own partition of
+    the output table, replacing that partition on a replay. The previous
+    batch's partition is also checked, which keeps a job from being written
+    twice even if two consecutive batches carried the same timestamp.
     """
 
     def __init__(self, out_dir: str):
         self.out_dir = out_dir
 
-    def emit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        spark = batch.sparkSession
-        lines = batch.where(F.col("job_id").isNotNull()).select(*LINE_COLUMNS)
-        first = first_per_key(lines, ["job_id"], source_order())
-        seen = earlier_batches(spark, self.out_dir, batch_id)
-        if seen is not None:
-            first = first.join(seen.select("job_id"), "job_id", "left_anti")
-        write_batch(first, self.out_dir, batch_id)
+    def emit(self, updates: DataFrame, batch_id: int) -> DataFrame:
+        spark = updates.sparkSession
+        fresh = updates.where(F.col("__first_seen") == F.col("__last_seen")).select("job_id", "__first.*")
+        previous = read_or_none(spark, f"{self.out_dir}/{BATCH_COLUMN}={batch_id - 1}")
+        if previous is not None:
+            fresh = fresh.join(previous.select("job_id"), "job_id", "left_anti")
+        write_batch(fresh, self.out_dir, batch_id)
         return spark.read.parquet(f"{self.out_dir}/{BATCH_COLUMN}={batch_id}")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.emit(batch, batch_id)
+    def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        self.emit(updates, batch_id)
+
+    def start(self, stream: DataFrame, checkpoint: str, trigger: str | None = None):
+        return run_foreach_batch(first_lines(stream), self, checkpoint, trigger, "update")
 
     def result(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.out_dir).drop(BATCH_COLUMN)
@@ -68,8 +92,8 @@ class CompanyEngagement:
         self.first = FirstLineOfJob(f"{out_dir}/first_lines")
         self.deltas = f"{out_dir}/deltas"
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.first.emit(batch, batch_id)
+    def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        fresh = self.first.emit(updates, batch_id)
         delta = (
             fresh.where(F.col("company_id").isNotNull())
             .groupBy("company_id")
@@ -81,6 +105,9 @@ class CompanyEngagement:
         )
         write_batch(delta, self.deltas, batch_id)
 
+    def start(self, stream: DataFrame, checkpoint: str, trigger: str | None = None):
+        return run_foreach_batch(first_lines(stream), self, checkpoint, trigger, "update")
+
     def result(self, spark: SparkSession) -> DataFrame:
         deltas = read_or_none(spark, self.deltas)
         if deltas is None:
@@ -176,14 +203,14 @@ def _stream(spark: SparkSession, root: str) -> DataFrame:
 def stream_dedupe_jobs(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "stream_dedupe")
     step = FirstLineOfJob(f"{run}/first_lines")
-    run_to_end(run_foreach_batch(_stream(spark, root), step, f"{run}/checkpoint"))
+    run_to_end(step.start(_stream(spark, root), f"{run}/checkpoint"))
     return step.result(spark).select("job_id", "src_row", "src_file", "ingested_at")
 
 
 def stream_company_engagement(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "stream_engagement")
     step = CompanyEngagement(f"{run}/state")
-    run_to_end(run_foreach_batch(_stream(spark, root), step, f"{run}/checkpoint"))
+    run_to_end(step.start(_stream(spark, root), f"{run}/checkpoint"))
     return step.result(spark)
 
 

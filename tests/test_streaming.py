@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 import time
@@ -57,20 +58,25 @@ def test_dedupe_restart_and_replay(spark, landing, scratch):
     folder = f"{scratch}/in"
     step = sp.FirstLineOfJob(f"{scratch}/out")
     publish(staged, folder, 0, 1)
-    stream = postings_stream(spark, folder, max_files_per_trigger=1)
-    run_to_end(run_foreach_batch(stream, step, f"{scratch}/ckpt"))
+    run_to_end(step.start(postings_stream(spark, folder, max_files_per_trigger=1), f"{scratch}/ckpt"))
     publish(staged, folder, 1, len(staged))
-    stream = postings_stream(spark, folder, max_files_per_trigger=1)
-    run_to_end(run_foreach_batch(stream, step, f"{scratch}/ckpt"))
+    run_to_end(step.start(postings_stream(spark, folder, max_files_per_trigger=1), f"{scratch}/ckpt"))
     got = step.result(spark)
     n = got.count()
     assert n == got.select("job_id").distinct().count()
     assert_same(got.select("job_id", "src_row", "src_file", "ingested_at"), sf("odd"), sp.STREAM_DEDUPE_JOBS_SQL)
-    # Replaying the last batch writes the same partition again, nothing more.
-    last_batch = spark.read.parquet(f"{scratch}/out").agg(F.max("batch_id")).first()[0]
-    replay = spark.read.parquet(f"{folder}/{len(staged) - 1:04d}.parquet")
-    step(replay, last_batch)
+    # A restart with no new files emits nothing more.
+    run_to_end(step.start(postings_stream(spark, folder, max_files_per_trigger=1), f"{scratch}/ckpt"))
     assert step.result(spark).count() == n
+    # Re-running a batch's sink on the same (made-up) updates rewrites the same partition.
+    seen = datetime.datetime(2024, 1, 1)
+    updates = spark.createDataFrame(
+        [(1, (5, "f", None, None, None, None, None, None, None, None, None, None, None, None, None, None, None, None), seen, seen)],
+        sp.first_lines(postings_stream(spark, folder)).schema,
+    )
+    for _ in range(2):
+        step(updates, 10_000)
+    assert spark.read.parquet(f"{scratch}/out/batch_id=10000").count() == 1
 
 
 def test_company_engagement_over_many_files(spark, landing, scratch):
@@ -78,7 +84,7 @@ def test_company_engagement_over_many_files(spark, landing, scratch):
     folder = f"{scratch}/in"
     publish(staged, folder, 0, len(staged))
     step = sp.CompanyEngagement(f"{scratch}/state")
-    run_to_end(run_foreach_batch(postings_stream(spark, folder, max_files_per_trigger=1), step, f"{scratch}/ckpt"))
+    run_to_end(step.start(postings_stream(spark, folder, max_files_per_trigger=1), f"{scratch}/ckpt"))
     assert_same(step.result(spark), sf("odd"), sp.STREAM_COMPANY_ENGAGEMENT_SQL)
 
 
