@@ -27,20 +27,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     )
     return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
 
-
-# Rows of a lookup that may be broadcast to every task. A company lookup
-# row is three narrow columns, so this bound keeps a broadcast well under
-# a hundred megabytes.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The row count is one small job over the lookup. Above the bound the
-    frame is returned as is and Spark shuffles both sides, with adaptive
-    execution splitting skewed keys.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

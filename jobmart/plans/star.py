@@ -2,9 +2,8 @@
 
 Data flow::
 
-    postings ──typed──┐
-    company_industries ┼─ full outer on company_id ─ left join ─ joined rows
-    companies ─────────┘                                   │
+    postings ──typed── left join company_industries ── left join companies ── joined rows
+                       (both lookups broadcast when small)                      │
             row_key (dense, source order) ─────────────────┤
             first row per company ── DimCompany            │
             one row per joined row ── DimSalaries, DimDates│
@@ -32,7 +31,6 @@ from pyspark.sql import functions as F
 
 from jobmart import schemas
 from jobmart.functions import counts, dates
-from jobmart.operators.joins import broadcast_if_small
 from jobmart.operators.ordering import dense_row_numbers, first_per_key
 from jobmart.sources import tables
 
@@ -57,18 +55,22 @@ def type_postings(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def company_lookup(companies: DataFrame, company_industries: DataFrame) -> DataFrame:
-    """(company_id, industry, company_size) rows that a posting line fans out to.
+def join_lookups(typed: DataFrame, companies: DataFrame, company_industries: DataFrame) -> DataFrame:
+    """Every posting line with its industries and size; null keys match nothing.
 
-    A full outer join of the two lookups on company_id gives, per company,
-    every (industry row x company row) pair, or the rows of the one lookup
-    that has any with a null for the other. Left-joining posting lines to it
-    is the same as left-joining them to each lookup in turn, with one join of
-    the large side instead of two.
+    A line yields one row per (industry row x company row) of its company,
+    or nulls where a lookup has none. Each lookup is joined as a two-column
+    projection of its file, so the planner sees its file-size statistics and
+    broadcasts it to the posting scan when it is under
+    ``spark.sql.autoBroadcastJoinThreshold``: the large side is then never
+    shuffled, and a company holding a tenth of all lines costs nothing
+    extra. A lookup above the threshold is shuffle-joined, with adaptive
+    execution splitting skewed company keys.
     """
     ind = company_industries.select("company_id", "industry")
     size = companies.select("company_id", "company_size")
-    return ind.join(size, "company_id", "full_outer")
+    joined = typed.join(ind, "company_id", "left").join(size, "company_id", "left")
+    return joined.select(*typed.columns, "industry", "company_size")
 
 
 def source_order() -> list[Column]:
@@ -79,11 +81,6 @@ def joined_order() -> list[Column]:
     return source_order() + [F.col("industry").asc_nulls_last(), F.col("company_size").asc_nulls_last()]
 
 
-def join_lookup(typed: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Every posting line with its industries and size; null keys match nothing."""
-    return typed.join(lookup, "company_id", "left").select(*typed.columns, "industry", "company_size")
-
-
 def number_joined_rows(joined: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
     """Add ``row_key``: 1..N over joined rows in source order."""
     bucket = [
@@ -147,15 +144,10 @@ class Star:
     def typed(self) -> DataFrame:
         return type_postings(self.postings)
 
-    @cached_property
-    def lookup(self) -> DataFrame:
-        """The pre-joined lookups, broadcast to the posting scan when their size allows."""
-        return broadcast_if_small(company_lookup(self.companies, self.company_industries))
-
     @cached_property
     def joined(self) -> DataFrame:
         """Joined rows without surrogate keys."""
-        return join_lookup(self.typed, self.lookup)
+        return join_lookups(self.typed, self.companies, self.company_industries)
 
     @cached_property
     def enriched(self) -> DataFrame:
