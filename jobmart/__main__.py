@@ -80,7 +80,8 @@ def main(argv: list[str] | None = None) -> int:
         step = FileByFileLoad(
             wh, lambda: (tables.read_companies(spark, args.lookups), tables.read_company_industries(spark, args.lookups))
         )
-        run_foreach_batch(postings_stream(spark, args.landing), step, args.checkpoint, args.trigger).awaitTermination()
+        stream = postings_stream(spark, args.landing, max_files_per_trigger=1)
+        run_foreach_batch(stream, step, args.checkpoint, args.trigger).awaitTermination()
     elif args.command == "monitor":
         from jobmart.streaming.loads import start_load_monitor
 

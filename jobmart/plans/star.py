@@ -2,12 +2,11 @@
 
 Data flow::
 
-    postings ──typed── left join company_industries ── left join companies ── joined rows
-                       (both lookups broadcast when small)                      │
-            row_key (dense, source order) ─────────────────┤
-            first row per company ── DimCompany            │
-            one row per joined row ── DimSalaries, DimDates│
-            first row per job ── FactJobPostings ── snapshot
+    postings -> typed -> left join company_industries -> left join companies = joined rows
+    joined rows -> row_key (dense numbering in source order)
+    joined rows -> first row per company           -> DimCompany
+    joined rows -> one row per joined row          -> DimSalaries, DimDates
+    joined rows -> first row per job, with measures -> FactJobPostings -> snapshot
 
 Source order is ascending (ingested_at, src_file, src_row); joined rows of
 one line follow it by (industry, company_size), nulls last. ``row_key``

@@ -296,6 +296,47 @@ def merge_latest_counts(current: DataFrame | None, lines: DataFrame) -> DataFram
     return j.select(*[F.when(newer, F.col(f"b.{x}")).otherwise(F.col(f"c.{x}")).alias(x) for x in LATEST_COUNTS_COLUMNS])
 
 
+class VersionedTable:
+    """A Parquet table kept as numbered versions ``<path>/version=N``.
+
+    Each upsert reads the newest version and writes the next one, so a
+    reader never sees a half-written table, earlier versions stay readable,
+    and the table is never read and overwritten by the same job. One writer
+    at a time is assumed.
+    """
+
+    VERSION = "version"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def latest_version(self) -> int | None:
+        try:
+            versions = self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+        return versions.select(F.max(self.VERSION)).first()[0]
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        v = self.latest_version() if version is None else version
+        if v is None:
+            return None
+        return self.spark.read.parquet(f"{self.path}/{self.VERSION}={v}")
+
+    def write_next(self, rows: DataFrame) -> int:
+        v = (self.latest_version() or 0) + 1
+        rows.write.mode("errorifexists").parquet(f"{self.path}/{self.VERSION}={v}")
+        return v
+
+
+def upsert_latest_counts(table: VersionedTable, lines: DataFrame) -> DataFrame:
+    """Merge the newest counts of ``lines`` (typed posting lines) into ``table``; return the new version."""
+    merged = merge_latest_counts(table.read(), lines)
+    v = table.write_next(merged)
+    return table.read(v)
+
+
 LATEST_COUNTS_COLUMNS = [
     "job_id", "views", "applies", "n_lines", "first_src_file", "last_src_file",
     "last_ingested_at", "last_src_row",
@@ -347,10 +388,8 @@ def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_posting_counts(spark: SparkSession, root: str) -> DataFrame:
     """Merge the inputs' newest counts into a new table keyed by job_id and return it."""
-    path = f"{new_run_dir(spark, 'latest_counts')}/table"
-    merged = merge_latest_counts(None, Star.from_root(spark, root).typed)
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select(*LATEST_COUNTS_OUTPUT)
+    table = VersionedTable(spark, f"{new_run_dir(spark, 'latest_counts')}/table")
+    return upsert_latest_counts(table, Star.from_root(spark, root).typed).select(*LATEST_COUNTS_OUTPUT)
 
 
 # -- DuckDB statements, used to test the Spark plans ------------------------------------

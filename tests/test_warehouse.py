@@ -131,3 +131,17 @@ def test_report_sql_over_stored_warehouse(spark, scratch):
         built = fn(s.facts)
         assert stored.columns == built.columns
         assert_frames_close(stored, built)
+
+
+def test_versioned_upsert_keeps_history(spark, scratch):
+    s = star.Star.from_root(spark, sf("odd"))
+    table = w.VersionedTable(spark, f"{scratch}/latest")
+    early = s.typed.where(F.col("src_row") <= 4000)
+    first = w.upsert_latest_counts(table, early)
+    n_first = first.count()
+    second = w.upsert_latest_counts(table, s.typed)
+    third = w.upsert_latest_counts(table, s.typed)
+    assert table.latest_version() == 3
+    assert second.exceptAll(third).count() == 0 and third.exceptAll(second).count() == 0
+    assert table.read(1).count() == n_first
+    assert second.count() == s.typed.where(F.col("job_id").isNotNull()).select("job_id").distinct().count()
