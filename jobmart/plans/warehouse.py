@@ -26,7 +26,6 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,7 +41,7 @@ from jobmart.plans.star import (
     Star,
     source_order,
 )
-from jobmart.session import new_run_dir
+from jobmart.session import new_run_dir, read_parquet_if_present
 from jobmart.sources import tables
 
 log = logging.getLogger(__name__)
@@ -104,10 +103,8 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A stored table; a table not created yet reads as empty."""
-        try:
-            return self.spark.read.schema(self.schema(name)).parquet(self.table_path(name))
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema(name))
+        df = read_parquet_if_present(self.spark, self.table_path(name), self.schema(name))
+        return df if df is not None else self.spark.createDataFrame([], self.schema(name))
 
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL over the stored tables, each visible under its table name."""
@@ -312,9 +309,8 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def latest_version(self) -> int | None:
-        try:
-            versions = self.spark.read.parquet(self.path)
-        except AnalysisException:
+        versions = read_parquet_if_present(self.spark, self.path)
+        if versions is None:
             return None
         return versions.select(F.max(self.VERSION)).first()[0]
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class WorkDirUnset(RuntimeError):
@@ -56,3 +58,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = new_run_dir(spark, "stage")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def is_missing_path(err: AnalysisException) -> bool:
+    return err.getCondition() == "PATH_NOT_FOUND"
+
+
+def read_parquet_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing is there yet.
+
+    Any other failure (a corrupt file, a schema that does not fit) is raised,
+    so a damaged table is never mistaken for an empty one.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as err:
+        if is_missing_path(err):
+            return None
+        raise

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from jobmart import schemas
+from jobmart.session import read_parquet_if_present
 
 BATCH_COLUMN = "batch_id"
 MONITOR_INTERVAL = "10 seconds"
@@ -66,10 +66,7 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return read_parquet_if_present(spark, path)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

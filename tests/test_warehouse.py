@@ -145,3 +145,21 @@ def test_versioned_upsert_keeps_history(spark, scratch):
     assert second.exceptAll(third).count() == 0 and third.exceptAll(second).count() == 0
     assert table.read(1).count() == n_first
     assert second.count() == s.typed.where(F.col("job_id").isNotNull()).select("job_id").distinct().count()
+
+
+def test_damaged_table_is_not_read_as_empty(spark, scratch):
+    """Only a missing table reads as empty; a table that cannot be read fails the load."""
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    wh = w.Warehouse(spark, f"{scratch}/wh")
+    assert wh.read("FactJobPostings").count() == 0
+    # A made-up file that is not Parquet, where the fact table should be.
+    import os
+
+    os.makedirs(f"{scratch}/wh/FactJobPostings")
+    with open(f"{scratch}/wh/FactJobPostings/part-0.parquet", "w") as fh:
+        fh.write("not parquet")
+    with pytest.raises(Exception) as err:
+        wh.read("FactJobPostings").count()
+    assert not isinstance(err.value, AnalysisException) or err.value.getCondition() != "PATH_NOT_FOUND"
