@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from jobmart import schemas
 from jobmart.plans.charts import TOP_ROWS_CTES_SQL, write_chart_datasets
 from jobmart.plans.star import STAR_CTES_SQL, Star, date_rows, salary_rows
-from jobmart.session import cut_lineage, new_run_dir
+from jobmart.session import new_run_dir
 from jobmart.sources.csv_files import EMPTY_IS_NULL, read_csv_typed, write_csv
 
 SNAPSHOT_FOLDER = "fact_table_snapshot"
@@ -42,11 +42,11 @@ def export_dimensions(star: Star, out_dir: str) -> DataFrame:
     the written files.
     """
     spark = star.postings.sparkSession
-    enriched = cut_lineage(star.enriched)
+    star.with_stored_keys()
     dims = {
         "DimCompany": star.company_rows(keyed=False),
-        "DimSalaries": salary_rows(enriched),
-        "DimDates": date_rows(enriched),
+        "DimSalaries": salary_rows(star.enriched),
+        "DimDates": date_rows(star.enriched),
     }
     out = None
     for name, df in dims.items():

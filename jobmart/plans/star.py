@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from jobmart import schemas
 from jobmart.functions import counts, dates
 from jobmart.operators.ordering import dense_row_numbers, first_per_key
+from jobmart.session import cut_lineage
 from jobmart.sources import tables
 
 # Lines of one landing file numbered in one window task. Larger files are
@@ -153,6 +154,15 @@ class Star:
         """Joined rows numbered by ``row_key`` in source order."""
         return number_joined_rows(self.joined, self.lines_per_bucket)
 
+    def with_stored_keys(self) -> "Star":
+        """Write the numbered joined rows once to the shared folder and build on them.
+
+        For jobs that read several keyed tables (key checks, dimension
+        exports): each would otherwise number all joined rows again.
+        """
+        self.__dict__["enriched"] = cut_lineage(self.enriched)
+        return self
+
     def _rows(self, keyed: bool) -> tuple[DataFrame, list[Column]]:
         if keyed:
             return self.enriched, [F.col("row_key").asc()]

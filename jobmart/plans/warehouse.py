@@ -359,7 +359,7 @@ def audit_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
-    s = Star.from_root(spark, root)
+    s = Star.from_root(spark, root).with_stored_keys()
     return primary_key_violations(
         {
             "DimCompany": (s.dim_company_distinct, "company_id"),
@@ -371,7 +371,7 @@ def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
-    s = Star.from_root(spark, root)
+    s = Star.from_root(spark, root).with_stored_keys()
     return foreign_key_violations(
         s.fact,
         {
