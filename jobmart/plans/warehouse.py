@@ -242,16 +242,19 @@ def audit_entries(spark: SparkSession, counts: dict[str, int], existing: DataFra
     )
 
 
+def next_run_at(now: dt.datetime, at: str = DAILY_RUN_AT) -> dt.datetime:
+    """The first time of day ``at`` ('HH:MM', same zone as ``now``) strictly after ``now``."""
+    hour, minute = (int(x) for x in at.split(":"))
+    nxt = now.replace(hour=hour, minute=minute, second=0, microsecond=0)
+    return nxt if nxt > now else nxt + dt.timedelta(days=1)
+
+
 def run_daily(job: Callable[[], object], at: str = DAILY_RUN_AT, runs: int | None = None) -> None:
     """Run ``job`` every day at ``at`` (UTC, 'HH:MM'); ``runs`` bounds the number of runs."""
-    hour, minute = (int(x) for x in at.split(":"))
     done = 0
     while runs is None or done < runs:
         now = dt.datetime.now(dt.timezone.utc)
-        nxt = now.replace(hour=hour, minute=minute, second=0, microsecond=0)
-        if nxt <= now:
-            nxt += dt.timedelta(days=1)
-        time.sleep((nxt - now).total_seconds())
+        time.sleep((next_run_at(now, at) - now).total_seconds())
         job()
         done += 1
 

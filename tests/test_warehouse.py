@@ -163,3 +163,12 @@ def test_damaged_table_is_not_read_as_empty(spark, scratch):
     with pytest.raises(Exception) as err:
         wh.read("FactJobPostings").count()
     assert not isinstance(err.value, AnalysisException) or err.value.getCondition() != "PATH_NOT_FOUND"
+
+
+def test_daily_schedule_times():
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    assert w.next_run_at(dt.datetime(2024, 1, 1, 8, 59, tzinfo=utc)) == dt.datetime(2024, 1, 1, 9, 0, tzinfo=utc)
+    assert w.next_run_at(dt.datetime(2024, 1, 1, 9, 0, tzinfo=utc)) == dt.datetime(2024, 1, 2, 9, 0, tzinfo=utc)
+    assert w.next_run_at(dt.datetime(2024, 2, 28, 23, 0, tzinfo=utc)) == dt.datetime(2024, 2, 29, 9, 0, tzinfo=utc)
