@@ -141,8 +141,10 @@ def new_rows(facts: DataFrame, companies: DataFrame, wh: Warehouse, stage_dir: s
         stored_companies, "company_id", "left_anti"
     ).write.mode("errorifexists").parquet(f"{stage_dir}/DimCompany")
     # Surrogate keys continue above everything stored, keeping salary_id = date_id.
-    top = wh.read("DimSalaries").select(F.max("salary_id")).first()[0] or 0
-    top = max(top, wh.read("DimDates").select(F.max("date_id")).first()[0] or 0)
+    keys = wh.read("DimSalaries").select(F.col("salary_id").alias("k")).unionByName(
+        wh.read("DimDates").select(F.col("date_id").alias("k"))
+    )
+    top = keys.select(F.max("k")).first()[0] or 0
     fresh = fresh.withColumn("__key", F.col("row_key") + F.lit(top).cast("bigint"))
     fact = fresh.select(
         *[
@@ -195,9 +197,13 @@ def load_rows(facts: DataFrame, companies: DataFrame, wh: Warehouse, clock: Call
     if bad.limit(1).count():
         examples = bad.limit(10).collect()
         raise LoadRejected(f"key violations, nothing written: {examples}")
-    n_facts = staged["FactJobPostings"].count()
+    sizes = staged["FactJobPostings"].select(F.lit("facts").alias("t")).unionByName(
+        staged["DimCompany"].select(F.lit("companies").alias("t"))
+    ).groupBy("t").count()
+    n = {r["t"]: r["count"] for r in sizes.collect()}
+    n_facts = n.get("facts", 0)
     counts = {
-        "DimCompany": staged["DimCompany"].count(),
+        "DimCompany": n.get("companies", 0),
         "DimSalaries": n_facts,
         "DimDates": n_facts,
         "FactJobPostings": n_facts,
