@@ -391,6 +391,38 @@ def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def unreferenced_rows(dim: DataFrame, key: str, fact: DataFrame, fk: str, table_name: str) -> DataFrame:
+    """(table_name, n_rows, n_referenced, n_orphans) of one dimension against the fact."""
+    used = fact.where(F.col(fk).isNotNull()).select(F.col(fk).alias("__k")).distinct()
+    flagged = dim.join(used, F.col(key) == F.col("__k"), "left").select(F.col("__k").isNotNull().alias("__used"))
+    return flagged.agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.sum(F.col("__used").cast("bigint")).cast("bigint").alias("n_referenced"),
+    ).select(
+        F.lit(table_name).alias("table_name"),
+        "n_rows",
+        F.coalesce("n_referenced", F.lit(0)).cast("bigint").alias("n_referenced"),
+        (F.col("n_rows") - F.coalesce("n_referenced", F.lit(0))).cast("bigint").alias("n_orphans"),
+    )
+
+
+def dimension_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each dimension, as built from the inputs, that no fact references.
+
+    The salary and date dimensions keep one row per joined posting row, so
+    repeated jobs, extra industry rows and dropped lines leave rows behind;
+    this sizes what a clean-up of stored dimensions would remove.
+    """
+    s = Star.from_root(spark, root).with_stored_keys()
+    fact = s.fact
+    parts = [
+        unreferenced_rows(s.dim_company, "company_id", fact, "company_id", "DimCompany"),
+        unreferenced_rows(s.dim_salaries, "salary_id", fact, "salary_id", "DimSalaries"),
+        unreferenced_rows(s.dim_dates, "date_id", fact, "date_id", "DimDates"),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def latest_posting_counts(spark: SparkSession, root: str) -> DataFrame:
     """Merge the inputs' newest counts into a new table keyed by job_id and return it."""
     table = VersionedTable(spark, f"{new_run_dir(spark, 'latest_counts')}/table")
@@ -417,6 +449,21 @@ UNION ALL SELECT 'FactJobPostings', job_id, COUNT(*) FROM fact GROUP BY job_id
 HAVING COUNT(*) > 1 OR job_id IS NULL
 """
 
+DIMENSION_ORPHANS_SQL = STAR_CTES_SQL + """
+SELECT 'DimCompany' AS table_name, COUNT(*) AS n_rows,
+       COUNT(*) FILTER (WHERE company_id IN (SELECT company_id FROM fact)) AS n_referenced,
+       COUNT(*) FILTER (WHERE company_id NOT IN (SELECT company_id FROM fact)) AS n_orphans
+FROM dim_company
+UNION ALL
+SELECT 'DimSalaries', COUNT(*), COUNT(*) FILTER (WHERE salary_id IN (SELECT salary_id FROM fact)),
+       COUNT(*) FILTER (WHERE salary_id NOT IN (SELECT salary_id FROM fact))
+FROM dim_salaries
+UNION ALL
+SELECT 'DimDates', COUNT(*), COUNT(*) FILTER (WHERE date_id IN (SELECT date_id FROM fact)),
+       COUNT(*) FILTER (WHERE date_id NOT IN (SELECT date_id FROM fact))
+FROM dim_dates
+"""
+
 CHECK_FOREIGN_KEY_SQL = STAR_CTES_SQL + """
 SELECT 'company_id' AS fk_column, job_id, company_id AS key_value FROM fact
 WHERE company_id IS NOT NULL AND company_id NOT IN (SELECT company_id FROM dim_company)

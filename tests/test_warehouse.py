@@ -102,6 +102,12 @@ def test_foreign_key_check_finds_orphans(spark):
     assert [(r.fk_column, r.job_id, r.key_value) for r in got] == [("salary_id", 2, 99)]
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_dimension_orphans_match(spark, folder):
+    root = sf(folder)
+    assert_same(w.dimension_orphans(spark, root), root, w.DIMENSION_ORPHANS_SQL)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_latest_counts_match(spark, folder):
     root = sf(folder)
