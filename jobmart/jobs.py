@@ -43,7 +43,7 @@ JOBS: dict[str, Job] = {
     "scan_csv_tree": listing.scan_csv_tree,
     **_public_jobs(exports, ["export_fact_snapshot", "export_dimension_csv", "dashboard_datasets"]),
     **_public_jobs(warehouse, ["run_etl", "audit_log", "check_primary_key", "check_foreign_key",
-                               "latest_posting_counts", "dimension_orphans"]),
+                               "latest_posting_counts", "dimension_orphans", "warehouse_sql_reports"]),
     **_public_jobs(stream_loads, ["incremental_load_stream", "stream_load_monitor"]),
     **_public_jobs(stream_postings, ["stream_postings_per_day", "stream_company_engagement",
                                      "stream_dedupe_jobs", "stream_late_row_quarantine"]),

@@ -423,6 +423,27 @@ def dimension_orphans(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def warehouse_sql_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Load the star built from the inputs, then run the five reports as SQL over the stored tables.
+
+    Each result is stored under the report's name; returns (report_name, n_rows).
+    """
+    from jobmart.plans.reports import WAREHOUSE_REPORT_SQL
+
+    run = new_run_dir(spark, "warehouse_sql")
+    wh = Warehouse(spark, f"{run}/warehouse")
+    load_star(Star.from_root(spark, root), wh)
+    out = None
+    for name, query in WAREHOUSE_REPORT_SQL.items():
+        path = f"{run}/reports/{name}"
+        wh.sql(query).write.mode("overwrite").parquet(path)
+        part = spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(
+            F.lit(name).alias("report_name"), "n_rows"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def latest_posting_counts(spark: SparkSession, root: str) -> DataFrame:
     """Merge the inputs' newest counts into a new table keyed by job_id and return it."""
     table = VersionedTable(spark, f"{new_run_dir(spark, 'latest_counts')}/table")

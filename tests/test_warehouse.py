@@ -102,6 +102,13 @@ def test_foreign_key_check_finds_orphans(spark):
     assert [(r.fk_column, r.job_id, r.key_value) for r in got] == [("salary_id", 2, 99)]
 
 
+def test_warehouse_sql_reports_match(spark):
+    from jobmart.plans import reports
+
+    root = sf("odd")
+    assert_same(w.warehouse_sql_reports(spark, root), root, reports.RUN_REPORTS_SQL)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_dimension_orphans_match(spark, folder):
     root = sf(folder)
