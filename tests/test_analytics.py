@@ -61,3 +61,48 @@ def test_ranks_split_hot_group(spark):
         vals = [v for gg, v in rows if gg == g]
         assert lo == 1 + sum(v < x for v in vals)
         assert hi == sum(v <= x for v in vals)
+
+
+def _brute_box(xs):
+    xs = sorted(xs)
+    n = len(xs)
+
+    def q(p):
+        h = min(max(n * p + 0.5, 1.0), float(n))
+        lo = int(h)
+        hi = min(lo + 1, n)
+        return xs[lo - 1] + (h - lo) * (xs[hi - 1] - xs[lo - 1])
+
+    q1, med, q3 = q(0.25), q(0.5), q(0.75)
+    lf, uf = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    lw = min(x for x in xs if x >= lf)
+    uw = max(x for x in xs if x <= uf)
+    return (n, q1, med, q3, lw, uw, sum(1 for x in xs if x < lf or x > uf))
+
+
+def test_box_stats_match_brute_force(spark):
+    """Random groups with ties, nulls, a null group and one hot group, split into few ranges."""
+    import math
+    import random
+
+    from jobmart.operators.ranks import box_stats
+
+    rng = random.Random(7)
+    rows = []
+    for g in ["a", "b", None, "hot"]:
+        size = 2000 if g == "hot" else rng.randint(1, 40)
+        for _ in range(size):
+            v = float(rng.choice([rng.randint(0, 20), rng.randint(0, 5) * 1000, 10 ** 6]))
+            rows.append((g, v if rng.random() > 0.05 else None))
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: (r.n, r.q1, r.median, r.q3, r.lower_whisker, r.upper_whisker, r.n_outliers)
+           for r in box_stats(df, ["g"], "x", n_buckets=4).collect()}
+    for g in ["a", "b", None, "hot"]:
+        xs = [v for gg, v in rows if gg == g and v is not None]
+        if not xs:
+            assert g not in got
+            continue
+        want = _brute_box(xs)
+        assert got[g][0] == want[0] and got[g][6] == want[6]
+        for a, b in zip(got[g][1:6], want[1:6]):
+            assert math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-9), (g, got[g], want)
