@@ -1,12 +1,15 @@
-"""Connected components of a bipartite graph by iterative min-label propagation.
-
-Nodes are ids; two ids are linked when they share a key. Every id starts
-labelled with itself; each round, a key takes the smallest label among its
-ids and an id the smallest label among its keys. Labels only decrease, and
-once a round changes nothing every id carries the smallest id of its
-component. Each round is two joins and two partial-then-final aggregates;
-the rounds needed grow with the longest chain of links, not with the data.
-The labels are checkpointed every round so the plan does not grow.
+"""Connected components of a graph too large for one machine.
+
+Links are rewritten until every component is a star around its smallest node.
+Two steps alternate: a node's larger neighbours are hung on the smallest node
+it knows, then its smaller neighbours and the node itself are. Neither step
+connects or separates components, and paths shrink by a constant factor each
+round, so a chain of a thousand links takes about ten rounds, not a thousand.
+
+Every step is a partial-then-final minimum and a join that adaptive execution
+can split, so one node with a third of all links does not land in one task.
+The links are written to the shared folder each round: plans stay short and
+lost executors recompute one round at most.
 """
 
 from __future__ import annotations
@@ -16,26 +19,66 @@ from pyspark.sql import functions as F
 
 from jobmart.session import cut_lineage
 
-# A guard against a non-converging run, far above the chain lengths of real
-# link graphs; reaching it raises instead of returning partial labels.
-MAX_ROUNDS = 10_000
+
+def _hang(links: DataFrame, of: str, others: str) -> DataFrame:
+    """Links from each ``others`` node of an ``of`` node to the smallest node among them and itself."""
+    least = links.groupBy(of).agg(F.min(others).alias("least")).withColumn("least", F.least("least", of))
+    return links.join(least, of)
+
+
+def _round(links: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over (node, root) links with node > root."""
+    both = links.select(F.col("node").alias("u"), F.col("root").alias("v")).unionByName(
+        links.select(F.col("root").alias("u"), F.col("node").alias("v"))
+    )
+    large = _hang(both, "u", "v").where("v > u").select(F.col("v").alias("node"), F.col("least").alias("root"))
+    small = _hang(large.distinct(), "node", "root")
+    return (
+        small.select(F.col("root").alias("node"), F.col("least").alias("root"))
+        .where("node != root")
+        .unionByName(small.select("node", F.col("least").alias("root")))
+        .distinct()
+    )
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "root"))).first())
+
+
+def roots(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, root) for every node that ``links`` (a, b) connects to a smaller one.
+
+    ``root`` is the smallest node reachable. Nodes that are their component's
+    smallest, or have no link but to themselves, get no row; links with a null
+    end are ignored.
+    """
+    links = cut_lineage(
+        links.where(F.col(a) != F.col(b))
+        .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
+        .distinct()
+    )
+    before = _fingerprint(links)
+    while before[0]:
+        links = cut_lineage(_round(links))
+        after = _fingerprint(links)
+        if after == before:
+            break
+        before = after
+    return links
 
 
 def components(edges: DataFrame, node: str, key: str) -> DataFrame:
-    """(node, component, component_size) for every node of ``edges`` (node, key)."""
-    pairs = cut_lineage(edges.select(node, key).distinct())
-    labels = cut_lineage(pairs.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(MAX_ROUNDS):
-        key_label = pairs.join(labels, node).groupBy(key).agg(F.min("label").alias("klabel"))
-        proposed = pairs.join(key_label, key).groupBy(node).agg(F.min("klabel").alias("proposed"))
-        nxt = cut_lineage(
-            labels.join(proposed, node, "left").select(
-                node, F.least(F.col("label"), F.coalesce("proposed", F.col("label"))).alias("label")
-            )
-        )
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), node).where(F.col("label") != F.col("old"))
-        labels = nxt
-        if changed.limit(1).count() == 0:
-            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
-            return labels.join(sizes, "label").select(node, F.col("label").alias("component"), "component_size")
-    raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
+    """(node, component, component_size) for every node of ``edges`` (node, key).
+
+    Nodes that share a key are linked; a component is named by its smallest node.
+    """
+    first = edges.groupBy(key).agg(F.min(node).alias("first"))
+    found = roots(edges.select(node, key).join(first, key), node, "first")
+    labels = (
+        edges.select(node)
+        .distinct()
+        .join(found.select(F.col("node").alias(node), "root"), node, "left")
+        .select(node, F.coalesce("root", node).alias("component"))
+    )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
+    return labels.join(sizes, "component").select(node, "component", "component_size")
