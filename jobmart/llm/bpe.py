@@ -34,6 +34,16 @@ MEMO_WORDS = 1_000_000
 _SLICE_CHARS = 1_000_000
 
 
+def _byte_letters() -> dict[int, str]:
+    """The characters for which byte-level vocabularies write bytes: printable ones stand for themselves."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (k for k in range(256) if k not in plain)
+    return {k: chr(k) for k in plain} | {k: chr(256 + n) for n, k in enumerate(others)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
@@ -55,6 +65,8 @@ class TextEncoder:
             and not split.get("add_prefix_space")
             and all(token["special"] for token in spec["added_tokens"])
         )
+        size = self._library.get_vocab_size()
+        self._packed = [k.to_bytes(4, "little") for k in range(size)]
         self._memo: dict[str, bytes] = {}
         self._memo_words = memo_words
 
@@ -62,6 +74,11 @@ class TextEncoder:
         found = self._library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _merge(self, word: str) -> bytes:
+        """The ids of a word of letters, which the vocabulary never splits: its merges apply at once."""
+        letters = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return b"".join([self._packed[x.id] for x in self._library.model.tokenize(letters)])
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; a null text has none."""
         waiting: list[list[str]] = []
@@ -80,8 +97,13 @@ class TextEncoder:
             return
         if len(self._memo) > self._memo_words:
             self._memo = {}
-        new = list(set().union(*texts).difference(self._memo))
-        self._memo.update(zip(new, self._encode(new), strict=True))
+        mixed = []
+        for word in set().union(*texts).difference(self._memo):
+            if word.removeprefix(" ").isalpha():
+                self._memo[word] = self._merge(word)
+            else:
+                mixed.append(word)
+        self._memo.update(zip(mixed, self._encode(mixed), strict=True))
         for words in texts:
             yield b"".join(map(self._memo.__getitem__, words))
 
