@@ -17,21 +17,18 @@ from __future__ import annotations
 import functools
 import heapq
 import re
-from collections.abc import Iterator
 from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.llm.corpus import read_corpus, vocabulary
+from jobmart.llm.corpus import read_corpus, text_slices, vocabulary
 
 #: How the vocabulary writes a space.
 BLANK = "▁"
-#: Words kept per Python worker, about 400 bytes each; a full memo starts anew.
-MEMO_WORDS = 500_000
-#: Characters of text that are encoded together.
-_SLICE_CHARS = 1_000_000
+#: Words kept per Python worker, about 250 bytes each; a full memo starts anew.
+MEMO_WORDS = 800_000
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _MARKS = ".,;:!?|$%&*#)"
 _AFTER_LETTER = re.compile(rf"(?<=[{_LETTERS}])[^{_LETTERS}]")
@@ -44,14 +41,15 @@ class PieceCodec:
         from sentencepiece import SentencePieceProcessor
 
         self.library = vocab = SentencePieceProcessor(model_file=path)
-        self._pieces: dict[str, tuple[float, int]] = {}
+        self._pieces: dict[str, int] = {}
+        self._ranks: dict[str, float] = {}  # the lower, the sooner two parts become this piece
         self._bytes: dict[int, int] = {}
         for k in range(vocab.get_piece_size()):
             piece = vocab.id_to_piece(k)
             if vocab.is_byte(k):
                 self._bytes[int(piece[1:-1], 16)] = k
             elif not (vocab.is_control(k) or vocab.is_unknown(k) or vocab.is_unused(k)):
-                self._pieces[piece] = (vocab.get_score(k), k)
+                self._pieces[piece], self._ranks[piece] = k, -vocab.get_score(k)
         if any(BLANK in piece.lstrip(BLANK) for piece in self._pieces):
             self._split = re.compile(r"(?s).+")  # merges may cross words
         else:
@@ -67,33 +65,35 @@ class PieceCodec:
 
     def merge(self, word: str) -> tuple[int, ...]:
         """The ids of one normalised word, by the agenda."""
-        parts: list[str | None] = list(word)
-        before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
-        agenda: list[tuple[float, int, int, str]] = []
-
-        def propose(left: int, right: int) -> None:
-            if left >= 0 and right < len(parts):
-                union = parts[left] + parts[right]
-                if union in self._pieces:
-                    heapq.heappush(agenda, (-self._pieces[union][0], left, right, union))
-
-        for k in range(len(parts) - 1):
-            propose(k, k + 1)
+        ranks, parts = self._ranks, list(word)
+        end = len(parts)
+        agenda = []
+        for k in range(end - 1):
+            union = parts[k] + parts[k + 1]
+            if union in ranks:
+                agenda.append((ranks[union], k, k + 1, union))
+        heapq.heapify(agenda)
+        before, after = list(range(-1, end)), list(range(1, end + 1))
         while agenda:
             _, left, right, union = heapq.heappop(agenda)
-            if parts[left] is None or parts[right] is None or len(parts[left]) + len(parts[right]) != len(union):
+            if len(parts[left]) + len(parts[right]) != len(union) or not parts[left] or not parts[right]:
                 continue  # one of the two has been merged since
-            parts[left], parts[right] = union, None
-            after[left] = after[right]
-            if after[left] < len(parts):
-                before[after[left]] = left
-            propose(before[left], left)
-            propose(left, after[left])
-        return tuple(chain.from_iterable(self._ids(x) for x in parts if x is not None))
+            parts[left], parts[right] = union, ""
+            far, near = after[right], before[left]
+            after[left], before[far] = far, left
+            if far < end and (longer := union + parts[far]) in ranks:
+                heapq.heappush(agenda, (ranks[longer], left, far, longer))
+            if near >= 0 and (longer := parts[near] + union) in ranks:
+                heapq.heappush(agenda, (ranks[longer], near, left, longer))
+        ids = self._pieces
+        parts = [x for x in parts if x]
+        if all(x in ids for x in parts):
+            return tuple([ids[x] for x in parts])
+        return tuple(chain.from_iterable(map(self._ids, parts)))
 
     def _ids(self, piece: str) -> list[int]:
         if piece in self._pieces:
-            return [self._pieces[piece][1]]
+            return [self._pieces[piece]]
         return [self._bytes.get(x, self.library.unk_id()) for x in piece.encode()]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
@@ -112,26 +112,13 @@ def codec(path: str) -> PieceCodec:
     return PieceCodec(path)
 
 
-def _slices(texts: pa.Array) -> Iterator[list[str]]:
-    """The texts in short lists, as words take many times a text's memory."""
-    found, chars = [], 0
-    for x in texts:
-        found.append(x.as_py() or "")
-        chars += len(found[-1])
-        if chars >= _SLICE_CHARS:
-            yield found
-            found, chars = [], 0
-    if found:
-        yield found
-
-
 def piece_ids(text: Column, path: str) -> Column:
     """(ids, decoded, matches_library) of each whole text; a null text counts as an empty one."""
 
     @F.arrow_udf("ids array<int>, decoded string, matches_library boolean")
     def encode(texts: pa.Array) -> pa.Array:
         use, ids, decoded, same = codec(path), [], [], []
-        for part in _slices(texts):
+        for part in text_slices(texts):
             own = use.encode(part)
             same += [a == b for a, b in zip(own, use.library.encode(part, num_threads=1), strict=True)]
             decoded += use.library.decode(own, num_threads=1)

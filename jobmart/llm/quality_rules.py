@@ -144,11 +144,13 @@ def apply_rules(
     Repeated rows are judged alike, a null doc_id stays null, other columns
     are left out, and an empty table gives no rows.
     """
+    # Always true, but no constant to the optimizer, which would else copy all measures into a filter on a verdict.
+    measured = F.spark_partition_id() >= 0
     return (
         measure(docs, doc_id, text)
         .withColumn("broken", failed(BASE_RULES + rules))
-        .withColumn("base_failed", F.size(failed(BASE_RULES)) > 0)
-        .withColumn("kept", F.size("broken") == 0)
+        .withColumn("base_failed", measured & (F.size(failed(BASE_RULES)) > 0))
+        .withColumn("kept", measured & (F.size("broken") == 0))
     )
 
 
