@@ -206,13 +206,15 @@ def near_duplicate_vectors(
     to each other; rows that share a vec_id share its links. Other columns are
     left out, and an empty table gives no rows.
     """
+    finite = "forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
+    usable = F.expr(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
     rows = vectors.select(
         F.col(vec_id).cast("bigint").alias("vec_id"), F.col(label).alias("label"), F.col(embedding).alias("vector")
-    )
-    finite = "forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
-    usable = F.expr(f"vec_id IS NOT NULL AND label IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
+    ).withColumn("label", F.when(usable, F.col("label")))  # a null label joins with nothing
     distinct = cut_lineage(
-        rows.where(usable).groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
+        rows.where("label IS NOT NULL")
+        .groupBy("label", "vector")
+        .agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
     )
     links = cut_lineage(forest_links(distinct, min_cosine, trees))
     partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
