@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.plans import analytics, approx, charts, clusters, exports, quality, reports, star, warehouse
+from jobmart.plans import analytics, approx, charts, clusters, exports, quality, reports, star, stored, warehouse
 from jobmart.sources import listing
 from jobmart.streaming import loads as stream_loads
 from jobmart.streaming import postings as stream_postings
@@ -43,7 +43,8 @@ JOBS: dict[str, Job] = {
     "scan_csv_tree": listing.scan_csv_tree,
     **_public_jobs(exports, ["export_fact_snapshot", "export_dimension_csv", "dashboard_datasets"]),
     **_public_jobs(warehouse, ["run_etl", "audit_log", "check_primary_key", "check_foreign_key",
-                               "latest_posting_counts", "dimension_orphans", "warehouse_sql_reports"]),
+                               "latest_posting_counts", "dimension_orphans"]),
+    **_public_jobs(stored, ["stored_reports", "export_stored_snapshot", "audit_reconciliation"]),
     **_public_jobs(stream_loads, ["incremental_load_stream", "stream_load_monitor"]),
     **_public_jobs(stream_postings, ["stream_postings_per_day", "stream_company_engagement",
                                      "stream_dedupe_jobs", "stream_late_row_quarantine"]),

@@ -1,6 +1,6 @@
 """Approximate summaries for dashboards that tolerate a small error.
 
-Distinct counts use Spark's HyperLogLog++ sketch and quantiles its
+Distinct counts use HyperLogLog sketches, exact for small groups, and quantiles its
 Greenwald-Khanna sketch; both merge map-side, so a hot group costs one
 sketch per task rather than its rows. Frequent names are counted exactly
 with a partial-then-final aggregate, which is cheaper than any sketch that
@@ -16,18 +16,17 @@ from jobmart.functions.dates import epoch_ms_to_date, year_month
 from jobmart.plans.star import STAR_CTES_SQL, Star
 from jobmart.sources import tables
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps every
-# group well inside a 5% error budget.
-DISTINCT_RSD = 0.01
+# Binary logarithm of the sketch's registers: 2^15 give a standard error below 1%.
+DISTINCT_REGISTERS = 15
 # Rank accuracy of the quantile sketch: error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 # Names at or above this share of lines are reported.
 FREQUENT_SHARE = 0.01
 
 
-def distinct_companies_per_industry(facts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_companies_per_industry(facts: DataFrame, registers: int = DISTINCT_REGISTERS) -> DataFrame:
     return facts.groupBy("industry").agg(
-        F.approx_count_distinct("company_id", rsd).cast("bigint").alias("approx_companies")
+        F.hll_sketch_estimate(F.hll_sketch_agg("company_id", registers)).cast("bigint").alias("approx_companies")
     )
 
 
@@ -49,10 +48,10 @@ def frequent_names(postings: DataFrame, share: float = FREQUENT_SHARE) -> DataFr
     return counts.where(F.col("approx_count") >= total * F.lit(share))
 
 
-def distinct_jobs_per_month(postings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_jobs_per_month(postings: DataFrame, registers: int = DISTINCT_REGISTERS) -> DataFrame:
     lines = postings.where(F.col("job_id").isNotNull() & F.col("listed_time").isNotNull())
     return lines.groupBy(year_month(epoch_ms_to_date("listed_time")).alias("year_month")).agg(
-        F.approx_count_distinct("job_id", rsd).cast("bigint").alias("approx_jobs")
+        F.hll_sketch_estimate(F.hll_sketch_agg("job_id", registers)).cast("bigint").alias("approx_jobs")
     )
 
 

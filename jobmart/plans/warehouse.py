@@ -1,19 +1,21 @@
-"""The warehouse: five Parquet tables loaded insert-only, with an audit log.
+"""The warehouse: Parquet tables loaded insert-only, with an audit log.
 
 Layout under one folder::
 
-    DimCompany/  DimSalaries/  DimDates/  FactJobPostings/  ETLLog/  _staging/<run>/
+    DimCompany/  DimSalaries/  DimDates/  FactJobPostings/  ETLLog/  FactLineage/  LoadJournal/
 
 A load builds the star from the inputs and inserts only what is new: facts
-whose job_id is not stored, companies they reference that are not stored,
-and the salary and date rows of the new facts. Surrogate keys continue
-above the stored maximum. Before anything is appended the new rows are
-staged (their plan reads the tables being appended to) and checked: keys
-unique and not yet stored, every fact key resolving. On a violation nothing
-is written. Dimensions are appended before the fact and the audit log last,
-so a crash between appends leaves at most unreferenced dimension rows, which
-a retry never duplicates because keys are checked against what is stored.
-A crash after the fact but before the log loses that run's audit entries.
+whose job_id is not stored, companies that are not stored, and the salary and
+date rows of the new facts. Surrogate keys continue above those of earlier
+loads. New rows are staged in the shared work folder and checked first; on a
+violation nothing is written. Checks and key numbering read the new rows and
+the stored companies they refer to, never whole stored tables.
+
+A staged load is entered in the journal before its first append, with its audit
+entries, and marked as done after its last. When a load stopped in between,
+the next one first appends what is missing of it, so tables, landing files and
+audit entries end up as if it had never stopped. Staged rows must be kept until
+their load is done.
 
 One writer at a time is assumed; Parquet has no multi-table transaction.
 """
@@ -23,7 +25,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,20 +42,14 @@ from jobmart.plans.star import (
     Star,
     source_order,
 )
-from jobmart.session import new_run_dir, read_parquet_if_present
+from jobmart.session import cut_lineage, new_run_dir, read_parquet_if_present
 from jobmart.sources import tables
 
 log = logging.getLogger(__name__)
 
 AUDIT_TABLE = "ETLLog"
-# job_id -> landing file it was loaded from, kept by file-by-file loads.
 LINEAGE_TABLE = "FactLineage"
-LINEAGE = StructType.fromJson(
-    {"type": "struct", "fields": [
-        {"name": "job_id", "type": "long", "nullable": True, "metadata": {}},
-        {"name": "src_file", "type": "string", "nullable": True, "metadata": {}},
-    ]}
-)
+JOURNAL_TABLE = "LoadJournal"
 AUDIT_ACTION = "INSERT"
 AUDIT_TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 DAILY_RUN_AT = "09:00"
@@ -73,7 +68,7 @@ def audit_description(n: F.Column, table: F.Column) -> F.Column:
 
 
 class Warehouse:
-    """The five warehouse tables under one folder."""
+    """The warehouse tables under one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -85,8 +80,8 @@ class Warehouse:
     def schema(self, name: str) -> StructType:
         if name == AUDIT_TABLE:
             return schemas.AUDIT_LOG
-        if name == LINEAGE_TABLE:
-            return LINEAGE
+        if name in (LINEAGE_TABLE, JOURNAL_TABLE):
+            return schemas.FACT_LINEAGE if name == LINEAGE_TABLE else schemas.LOAD_JOURNAL
         return schemas.STAR_TABLES[name]
 
     def create_tables(self, audit_log: DataFrame | None = None) -> "Warehouse":
@@ -94,7 +89,7 @@ class Warehouse:
 
         ``audit_log`` seeds a new audit table with earlier entries.
         """
-        for name in [*schemas.STAR_TABLES, AUDIT_TABLE, LINEAGE_TABLE]:
+        for name in [*schemas.STAR_TABLES, AUDIT_TABLE, LINEAGE_TABLE, JOURNAL_TABLE]:
             rows = self.spark.createDataFrame([], self.schema(name))
             if name == AUDIT_TABLE and audit_log is not None:
                 rows = conform(audit_log, self.schema(name))
@@ -106,11 +101,9 @@ class Warehouse:
         df = read_parquet_if_present(self.spark, self.table_path(name), self.schema(name))
         return df if df is not None else self.spark.createDataFrame([], self.schema(name))
 
-    def sql(self, query: str) -> DataFrame:
-        """Run Spark SQL over the stored tables, each visible under its table name."""
-        for name in [*schemas.STAR_TABLES, AUDIT_TABLE]:
-            self.read(name).createOrReplaceTempView(name)
-        return self.spark.sql(query)
+    def star(self) -> dict[str, DataFrame]:
+        """The stored fact and dimensions by table name."""
+        return {name: self.read(name) for name in schemas.STAR_TABLES}
 
     def append(self, name: str, rows: DataFrame) -> None:
         conform(rows, self.schema(name)).write.mode("append").parquet(self.table_path(name))
@@ -120,101 +113,122 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def new_rows(facts: DataFrame, companies: DataFrame, wh: Warehouse, stage_dir: str) -> dict[str, DataFrame]:
-    """The rows a load inserts, keyed by table name.
+def star_rows(facts: DataFrame, companies: DataFrame, first_key: int) -> dict[str, DataFrame]:
+    """The rows of a staged load by table name, in the order in which they are appended.
 
-    ``facts`` are keyed fact rows (one per job, with ``row_key`` and the
-    salary and listing attributes of that row); ``companies`` are candidate
-    DimCompany rows, one per company. Everything that reads the tables about
-    to be appended to is staged under ``stage_dir`` first: the unseen facts,
-    the unseen companies they reference, and the key offset (the stored
-    maximum, one number). The fact, salary and date rows are projections of
-    the staged facts.
+    ``facts`` are keyed fact rows (one per job, with ``row_key`` and the salary
+    and listing attributes of that row); surrogate keys start after ``first_key``.
     """
-    spark = wh.spark
-    stored_jobs = wh.read("FactJobPostings").select("job_id")
-    facts.join(stored_jobs, "job_id", "left_anti").write.mode("errorifexists").parquet(f"{stage_dir}/_facts")
-    fresh = spark.read.parquet(f"{stage_dir}/_facts")
-    referenced = fresh.select("company_id").distinct()
-    stored_companies = wh.read("DimCompany").select("company_id")
-    companies.join(referenced, "company_id", "left_semi").join(
-        stored_companies, "company_id", "left_anti"
-    ).write.mode("errorifexists").parquet(f"{stage_dir}/DimCompany")
-    # Surrogate keys continue above everything stored, keeping salary_id = date_id.
-    keys = wh.read("DimSalaries").select(F.col("salary_id").alias("k")).unionByName(
-        wh.read("DimDates").select(F.col("date_id").alias("k"))
-    )
-    top = keys.select(F.max("k")).first()[0] or 0
-    fresh = fresh.withColumn("__key", F.col("row_key") + F.lit(top).cast("bigint"))
-    fact = fresh.select(
-        *[
-            (F.col("__key") if f.name in ("salary_id", "date_id") else F.col(f.name)).cast(f.dataType).alias(f.name)
-            for f in schemas.FACT_JOB_POSTINGS.fields
-        ]
-    )
-    salaries = fresh.select(F.col("__key").alias("salary_id"), *SALARY_COLUMNS)
+    keyed = facts.withColumn("__key", F.col("row_key") + F.lit(first_key).cast("bigint"))
     parts = dates.listing_columns("listed_time")
-    dates_ = fresh.select(F.col("__key").alias("date_id"), *[parts[c].alias(c) for c in DATE_COLUMNS])
-    out = {
-        "DimCompany": spark.read.schema(schemas.DIM_COMPANY).parquet(f"{stage_dir}/DimCompany"),
-        "DimSalaries": salaries,
-        "DimDates": dates_,
-        "FactJobPostings": fact,
+    return {
+        "DimCompany": companies,
+        "DimSalaries": keyed.select(F.col("__key").alias("salary_id"), *SALARY_COLUMNS),
+        "DimDates": keyed.select(F.col("__key").alias("date_id"), *[parts[c].alias(c) for c in DATE_COLUMNS]),
+        LINEAGE_TABLE: keyed.select("job_id", "src_file"),
+        "FactJobPostings": keyed.withColumns({"salary_id": F.col("__key"), "date_id": F.col("__key")}),
     }
-    if "src_file" in facts.columns:
-        out[LINEAGE_TABLE] = fresh.select("job_id", "src_file")
-    return out
 
 
-def violations(staged: dict[str, DataFrame], wh: Warehouse) -> DataFrame:
-    """Key violations of the staged rows together with what is stored."""
-    pk = primary_key_violations(
-        {
-            name: (staged[name].select(key).unionByName(wh.read(name).select(key)), key)
-            for name, key in schemas.PRIMARY_KEYS.items()
-        }
-    ).select(F.lit("primary_key").alias("rule"), "table_name", F.col("key_value"), F.col("n_rows"))
-    dims = {
-        fk: (staged[table].select(schemas.PRIMARY_KEYS[table]).unionByName(wh.read(table).select(schemas.PRIMARY_KEYS[table])), schemas.PRIMARY_KEYS[table])
-        for fk, table in schemas.FOREIGN_KEYS.items()
-    }
-    fk = foreign_key_violations(staged["FactJobPostings"], dims).select(
-        F.lit("foreign_key").alias("rule"), F.col("fk_column").alias("table_name"), "key_value", F.lit(1).cast("bigint").alias("n_rows")
+def violations(facts: DataFrame, companies: DataFrame, stored_companies: DataFrame) -> DataFrame:
+    """(rule, key_value, n_rows) where the new rows, with the stored companies they refer to, break a key."""
+    repeated = [
+        rows.groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows > 1").select(
+            F.lit(f"{key} repeats").alias("rule"), "key_value", "n_rows"
+        )
+        for rows, key in ((facts, "job_id"), (facts, "row_key"), (companies, "company_id"))
+    ]
+    referenced = facts.select("company_id").distinct()
+    known = companies.select("company_id").unionByName(
+        stored_companies.select("company_id").join(referenced, "company_id", "left_semi")
+    )
+    matches = known.groupBy("company_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    unresolved = (
+        referenced.join(matches, "company_id", "left")
+        .select(F.col("company_id").alias("key_value"), F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
+        .where("n_rows != 1")
+        .select(F.lit("company_id is not one company").alias("rule"), "key_value", "n_rows")
+    )
+    return repeated[0].unionByName(repeated[1]).unionByName(repeated[2]).unionByName(unresolved)
+
+
+def audit_entries(facts: DataFrame, companies: DataFrame, existing: DataFrame, when: str, by_file: bool) -> DataFrame:
+    """An INSERT entry per table that gains rows, in load order, ids after the stored maximum.
+
+    With ``by_file`` each landing file has its own entries, in order of arrival.
+    """
+    file = ["ingested_at", "src_file"] if by_file else []
+    count = F.count(F.lit(1)).cast("bigint").alias("rows_appended")
+    with_fact = F.posexplode(F.array(*(F.lit(x) for x in schemas.STAR_TABLES if x != "DimCompany")))
+    gained = (
+        companies.groupBy(*file).agg(count).select(*file, F.lit(-1).alias("pos"), F.lit("DimCompany").alias("table_name"), "rows_appended")
+    ).unionByName(facts.groupBy(*file).agg(count).select(*file, with_fact.alias("pos", "table_name"), "rows_appended"))
+    start = F.lit(existing.select(F.max("id")).first()[0] or 0).cast("bigint")
+    # Four rows for each landing file at most: numbering them in one task is bounded.
+    place = F.row_number().over(Window.orderBy(*file, "pos"))
+    return gained.where("rows_appended > 0").select(
+        (start + place).alias("id"),
+        F.lit(when).alias("timestamp"),
+        "table_name",
+        F.lit(AUDIT_ACTION).alias("action"),
+        audit_description(F.col("rows_appended"), F.col("table_name")).alias("description"),
+        "rows_appended",
     )
-    return pk.unionByName(fk)
 
 
-def load_rows(facts: DataFrame, companies: DataFrame, wh: Warehouse, clock: Callable[[], str] = utc_clock) -> dict[str, int]:
+def append_staged(wh: Warehouse, path: str, first_key: int, again: bool = False) -> None:
+    """Append a staged load to the warehouse; ``again`` leaves out what an earlier attempt has appended."""
+    read = wh.spark.read.parquet
+    rows = star_rows(read(f"{path}/facts"), read(f"{path}/companies"), first_key)
+    for name, new in {**rows, AUDIT_TABLE: read(f"{path}/log")}.items():
+        if again:
+            key = {AUDIT_TABLE: "id", LINEAGE_TABLE: "job_id"}.get(name) or schemas.PRIMARY_KEYS[name]
+            new = cut_lineage(conform(new, wh.schema(name)).join(wh.read(name).select(key), key, "left_anti"))
+        wh.append(name, new)
+
+
+def finish_interrupted(wh: Warehouse) -> int:
+    """Complete the load that stopped between its appends, if any; return the highest surrogate key in use."""
+    journal = wh.read(JOURNAL_TABLE)
+    open_loads = journal.groupBy("path", "first_key", "top_key").agg(F.max("done").alias("done")).where("NOT done")
+    for load in open_loads.collect():  # one at most, as each load starts here
+        append_staged(wh, load.path, load.first_key, again=True)
+        wh.append(JOURNAL_TABLE, wh.spark.createDataFrame([(load.path, load.first_key, load.top_key, True)], schemas.LOAD_JOURNAL))
+    top = journal.select(F.max("top_key")).first()[0]
+    if top is None:  # a warehouse that was filled before it had a journal
+        stored = [wh.read(x).select(F.max(schemas.PRIMARY_KEYS[x])).first()[0] or 0 for x in ("DimSalaries", "DimDates")]
+        top = max(stored)
+    return top
+
+
+def load_rows(
+    facts: DataFrame, companies: DataFrame, wh: Warehouse, clock: Callable[[], str] = utc_clock, by_file: bool = False
+) -> dict[str, int]:
     """Insert what is new among ``facts`` and ``companies``, then log it.
 
     Returns rows appended per star table. Raises ``LoadRejected`` before any
     append when keys clash.
     """
-    spark = wh.spark
-    stage_dir = f"{wh.path}/_staging/{uuid.uuid4().hex[:12]}"
-    staged = new_rows(facts, companies, wh, stage_dir)
-    bad = violations(staged, wh)
-    if bad.limit(1).count():
-        examples = bad.limit(10).collect()
+    spark, path = wh.spark, new_run_dir(wh.spark, "load")
+    first_key = finish_interrupted(wh)
+    for name, rows, key, table in (
+        ("facts", facts, "job_id", "FactJobPostings"),
+        ("companies", companies, "company_id", "DimCompany"),
+    ):
+        rows.join(wh.read(table).select(key), key, "left_anti").write.parquet(f"{path}/{name}")
+    new_facts, new_companies = spark.read.parquet(f"{path}/facts"), spark.read.parquet(f"{path}/companies")
+    examples = violations(new_facts, new_companies, wh.read("DimCompany")).limit(10).collect()
+    if examples:
         raise LoadRejected(f"key violations, nothing written: {examples}")
-    sizes = staged["FactJobPostings"].select(F.lit("facts").alias("t")).unionByName(
-        staged["DimCompany"].select(F.lit("companies").alias("t"))
-    ).groupBy("t").count()
-    n = {r["t"]: r["count"] for r in sizes.collect()}
-    n_facts = n.get("facts", 0)
-    counts = {
-        "DimCompany": n.get("companies", 0),
-        "DimSalaries": n_facts,
-        "DimDates": n_facts,
-        "FactJobPostings": n_facts,
-    }
-    for name in schemas.STAR_TABLES:  # dimensions first, then the fact
-        if counts[name]:
-            wh.append(name, staged[name])
-    if LINEAGE_TABLE in staged and n_facts:
-        wh.append(LINEAGE_TABLE, staged[LINEAGE_TABLE])
-    if any(counts.values()):
-        wh.append(AUDIT_TABLE, audit_entries(spark, counts, wh.read(AUDIT_TABLE), clock()))
+    entries = audit_entries(new_facts, new_companies, wh.read(AUDIT_TABLE), clock(), by_file)
+    entries.write.parquet(f"{path}/log")
+    gained = spark.read.parquet(f"{path}/log").groupBy("table_name").agg(F.sum("rows_appended")).collect()
+    counts = dict.fromkeys(schemas.STAR_TABLES, 0) | {name: n for name, n in gained}
+    if gained:
+        top_key = first_key + (new_facts.select(F.max("row_key")).first()[0] or 0)
+        wh.append(JOURNAL_TABLE, spark.createDataFrame([(path, first_key, top_key, False)], schemas.LOAD_JOURNAL))
+        append_staged(wh, path, first_key)
+        wh.append(JOURNAL_TABLE, spark.createDataFrame([(path, first_key, top_key, True)], schemas.LOAD_JOURNAL))
     log.info("load appended %s", counts)
     return counts
 
@@ -227,27 +241,6 @@ def load_star(star: Star, wh: Warehouse, clock: Callable[[], str] = utc_clock) -
     )
 
 
-def audit_entries(spark: SparkSession, counts: dict[str, int], existing: DataFrame, when: str) -> DataFrame:
-    """One INSERT entry per table that gained rows, in load order, ids after the stored maximum.
-
-    The stored maximum is read before the entries are built, so appending
-    them does not read the table it writes.
-    """
-    gained = [(i, name, int(n)) for i, (name, n) in enumerate(counts.items()) if n > 0]
-    rows = spark.createDataFrame(gained, "ord int, table_name string, rows_appended bigint")
-    start = F.lit(existing.select(F.max("id")).first()[0] or 0).cast("bigint")
-    # At most one row per star table: numbering them in one task is bounded.
-    pos = F.row_number().over(Window.orderBy("ord"))
-    return rows.select(
-        (start + pos).cast("bigint").alias("id"),
-        F.lit(when).alias("timestamp"),
-        "table_name",
-        F.lit(AUDIT_ACTION).alias("action"),
-        audit_description(F.col("rows_appended"), F.col("table_name")).alias("description"),
-        "rows_appended",
-    )
-
-
 def next_run_at(now: dt.datetime, at: str = DAILY_RUN_AT) -> dt.datetime:
     """The first time of day ``at`` ('HH:MM', same zone as ``now``) strictly after ``now``."""
     hour, minute = (int(x) for x in at.split(":"))
@@ -423,27 +416,6 @@ def dimension_orphans(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def warehouse_sql_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Load the star built from the inputs, then run the five reports as SQL over the stored tables.
-
-    Each result is stored under the report's name; returns (report_name, n_rows).
-    """
-    from jobmart.plans.reports import WAREHOUSE_REPORT_SQL
-
-    run = new_run_dir(spark, "warehouse_sql")
-    wh = Warehouse(spark, f"{run}/warehouse")
-    load_star(Star.from_root(spark, root), wh)
-    out = None
-    for name, query in WAREHOUSE_REPORT_SQL.items():
-        path = f"{run}/reports/{name}"
-        wh.sql(query).write.mode("overwrite").parquet(path)
-        part = spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(
-            F.lit(name).alias("report_name"), "n_rows"
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def latest_posting_counts(spark: SparkSession, root: str) -> DataFrame:
     """Merge the inputs' newest counts into a new table keyed by job_id and return it."""
     table = VersionedTable(spark, f"{new_run_dir(spark, 'latest_counts')}/table")
@@ -453,7 +425,7 @@ def latest_posting_counts(spark: SparkSession, root: str) -> DataFrame:
 # -- DuckDB statements, used to test the Spark plans ------------------------------------
 
 RUN_ETL_SQL = STAR_CTES_SQL + """
-SELECT 'DimCompany' AS table_name, (SELECT COUNT(DISTINCT company_id) FROM fact) AS rows_appended
+SELECT 'DimCompany' AS table_name, (SELECT COUNT(*) FROM dim_company) AS rows_appended
 UNION ALL SELECT 'DimSalaries', (SELECT COUNT(*) FROM fact)
 UNION ALL SELECT 'DimDates', (SELECT COUNT(*) FROM fact)
 UNION ALL SELECT 'FactJobPostings', (SELECT COUNT(*) FROM fact)

@@ -1,6 +1,7 @@
 """Declared schemas of the input tables and of the warehouse tables."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -137,6 +138,15 @@ FACT_JOB_POSTINGS = _schema(
 # the description spells out, so monitors need not parse text.
 AUDIT_LOG = ETL_LOG
 
+# The landing file that each stored job was loaded from.
+FACT_LINEAGE = _schema(("job_id", LongType()), ("src_file", StringType()))
+
+# A row when a load is staged at ``path`` and one when it is done. Its surrogate
+# keys follow ``first_key`` and reach ``top_key``.
+LOAD_JOURNAL = _schema(
+    ("path", StringType()), ("first_key", LongType()), ("top_key", LongType()), ("done", BooleanType())
+)
+
 # The denormalised snapshot: the fact joined to its three dimensions.
 SNAPSHOT = _schema(
     ("job_id", LongType()),

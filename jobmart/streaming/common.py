@@ -11,29 +11,33 @@ from pyspark.sql.types import StructType
 
 from jobmart import schemas
 from jobmart.session import read_parquet_if_present
+from jobmart.sources.tables import table_path
 
 BATCH_COLUMN = "batch_id"
 MONITOR_INTERVAL = "10 seconds"
 
 
+def table_pattern(root: str, name: str) -> str:
+    """A path pattern for one table of an input folder, stored as a file or as a folder of part files.
+
+    Streams refuse the plain path of a single file and take a pattern for either.
+    """
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def file_stream(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Parquet files landing under ``folder`` (at any depth) as a stream with a declared schema."""
+    """All Parquet files landing under ``folder`` (at any depth) as a stream with a declared schema."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
-def postings_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    return file_stream(spark, folder, schemas.POSTINGS_RAW, file_glob, max_files_per_trigger)
+def postings_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return file_stream(spark, folder, schemas.POSTINGS_RAW, max_files_per_trigger)
 
 
 def run_foreach_batch(

@@ -26,6 +26,7 @@ from jobmart.streaming.common import (
     read_or_none,
     run_foreach_batch,
     run_to_end,
+    table_pattern,
     write_batch,
 )
 
@@ -197,7 +198,7 @@ class LateLineQuarantine:
 
 
 def _stream(spark: SparkSession, root: str) -> DataFrame:
-    return postings_stream(spark, root, file_glob="postings.parquet")
+    return postings_stream(spark, table_pattern(root, "postings"))
 
 
 def stream_dedupe_jobs(spark: SparkSession, root: str) -> DataFrame:

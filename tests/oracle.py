@@ -9,7 +9,10 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["postings", "companies", "company_industries", "dataset_files", "etl_log"]
+TABLES = [
+    "postings", "companies", "company_industries", "dataset_files", "etl_log",
+    "stored_facts", "stored_companies", "stored_salaries", "stored_dates",
+]
 
 
 def duck(root: str, sql: str) -> list[tuple]:

@@ -14,7 +14,7 @@ from jobmart.plans import warehouse as w
 from jobmart.sources import tables
 from jobmart.streaming import loads as sl
 from jobmart.streaming import postings as sp
-from jobmart.streaming.common import postings_stream, run_foreach_batch, run_to_end
+from jobmart.streaming.common import postings_stream, run_foreach_batch, run_to_end, table_pattern
 from tests.conftest import sf
 from tests.oracle import assert_same
 
@@ -159,10 +159,30 @@ def test_load_monitor_counts(spark, scratch):
     # A restart with no new entries keeps the latest value.
     out, ckpt = f"{scratch}/latest", f"{scratch}/ckpt"
     for _ in range(2):
-        run_to_end(sl.start_load_monitor(spark, root, out, ckpt, trigger=None, file_glob="etl_log.parquet"))
+        run_to_end(sl.start_load_monitor(spark, table_pattern(root, "etl_log"), out, ckpt, trigger=None))
     assert_same(spark.read.parquet(out), root, sl.STREAM_LOAD_MONITOR_SQL)
 
 
 def test_incremental_load_single_batch_matches(spark):
     root = sf("sf0.001")
     assert_same(sl.incremental_load_stream(spark, root), root, sl.INCREMENTAL_LOAD_STREAM_SQL)
+
+
+def test_streams_read_tables_of_several_part_files(spark, scratch):
+    """Every streaming job gives the same rows whether a table is one file or many, in any order."""
+    root = sf("odd")
+    for name in ("postings", "etl_log"):
+        rows = spark.read.parquet(f"{root}/{name}.parquet")
+        rows.repartition(3, F.rand(5)).write.parquet(f"{scratch}/{name}.parquet")
+    for name in ("companies", "company_industries"):
+        os.symlink(f"{root}/{name}.parquet", f"{scratch}/{name}.parquet")
+    for job, query in (
+        (sp.stream_dedupe_jobs, sp.STREAM_DEDUPE_JOBS_SQL),
+        (sp.stream_company_engagement, sp.STREAM_COMPANY_ENGAGEMENT_SQL),
+        (sp.stream_postings_per_day, sp.STREAM_POSTINGS_PER_DAY_SQL),
+        (sl.stream_load_monitor, sl.STREAM_LOAD_MONITOR_SQL),
+        (sl.incremental_load_stream, sl.INCREMENTAL_LOAD_STREAM_SQL),
+    ):
+        assert_same(job(spark, scratch), root, query)
+    one, many = (sp.stream_late_row_quarantine(spark, x) for x in (root, scratch))
+    assert one.count() > 0 and one.exceptAll(many).count() == many.exceptAll(one).count() == 0

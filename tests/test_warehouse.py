@@ -21,7 +21,7 @@ def test_first_load_then_rerun_adds_nothing(spark, scratch):
     first = _counts(w.load_star(s, wh, clock=lambda: "2024-01-02 09:00:00"))
     n_fact = s.fact.count()
     assert first == {
-        "DimCompany": s.fact.select("company_id").distinct().count(),
+        "DimCompany": s.dim_company.count(),
         "DimSalaries": n_fact,
         "DimDates": n_fact,
         "FactJobPostings": n_fact,
@@ -59,8 +59,9 @@ def test_later_load_continues_keys(spark, scratch):
 def test_violation_writes_nothing(spark, scratch):
     wh = w.Warehouse(spark, f"{scratch}/wh").create_tables()
     s = star.Star.from_root(spark, sf("sf0.001"))
-    # Made-up stored rows: a company listed twice breaks DimCompany's key, so the load must stop.
-    twice = spark.createDataFrame([(7, "A", "1", "X"), (7, "B", "2", "Y")], "company_id bigint, company_name string, company_size string, industry string")
+    # Made-up stored rows: a company of new facts is listed twice, which breaks DimCompany's key, so the load must stop.
+    company = s.fact.select("company_id").first()[0]
+    twice = spark.createDataFrame([(company, "A", "1", "X"), (company, "B", "2", "Y")], "company_id bigint, company_name string, company_size string, industry string")
     wh.append("DimCompany", twice)
     before = {t: wh.read(t).count() for t in ("DimCompany", "DimDates", "FactJobPostings", "ETLLog")}
     with pytest.raises(w.LoadRejected):
@@ -102,13 +103,6 @@ def test_foreign_key_check_finds_orphans(spark):
     assert [(r.fk_column, r.job_id, r.key_value) for r in got] == [("salary_id", 2, 99)]
 
 
-def test_warehouse_sql_reports_match(spark):
-    from jobmart.plans import reports
-
-    root = sf("odd")
-    assert_same(w.warehouse_sql_reports(spark, root), root, reports.RUN_REPORTS_SQL)
-
-
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_dimension_orphans_match(spark, folder):
     root = sf(folder)
@@ -131,19 +125,15 @@ def test_latest_counts_merge_is_idempotent_and_keeps_newer(spark):
     assert stale.exceptAll(once).count() == 0
 
 
-def test_report_sql_over_stored_warehouse(spark, scratch):
-    """The reports run as SQL over a loaded warehouse equal the reports over the star."""
-    from jobmart.plans import reports
+def test_reports_over_a_loaded_warehouse_equal_those_over_the_star(spark, scratch):
+    from jobmart.plans import reports, stored
 
-    root = sf("odd")
-    s = star.Star.from_root(spark, root)
+    s = star.Star.from_root(spark, sf("odd"))
     wh = w.Warehouse(spark, f"{scratch}/wh")
     w.load_star(s, wh)
-    for name, fn in reports.REPORTS.items():
-        stored = wh.sql(reports.WAREHOUSE_REPORT_SQL[name])
-        built = fn(s.facts)
-        assert stored.columns == built.columns
-        assert_frames_close(stored, built)
+    snapshot = stored.stored_snapshot(wh.star())
+    for fn in reports.REPORTS.values():
+        assert_frames_close(fn(snapshot), fn(s.facts))
 
 
 def test_versioned_upsert_keeps_history(spark, scratch):
@@ -185,3 +175,32 @@ def test_daily_schedule_times():
     assert w.next_run_at(dt.datetime(2024, 1, 1, 8, 59, tzinfo=utc)) == dt.datetime(2024, 1, 1, 9, 0, tzinfo=utc)
     assert w.next_run_at(dt.datetime(2024, 1, 1, 9, 0, tzinfo=utc)) == dt.datetime(2024, 1, 2, 9, 0, tzinfo=utc)
     assert w.next_run_at(dt.datetime(2024, 2, 28, 23, 0, tzinfo=utc)) == dt.datetime(2024, 2, 29, 9, 0, tzinfo=utc)
+
+
+TABLES = ["FactJobPostings", "DimCompany", "DimSalaries", "DimDates", "FactLineage", "ETLLog"]
+
+
+@pytest.mark.parametrize("stop_before", TABLES)
+def test_interrupted_load_ends_like_an_uninterrupted_one(spark, scratch, monkeypatch, stop_before):
+    s = star.Star.from_root(spark, sf("sf0.001"))
+
+    def clock():
+        return "2024-01-02 09:00:00"
+
+    whole, torn = (w.Warehouse(spark, f"{scratch}/{x}").create_tables() for x in ("whole", "torn"))
+    w.load_star(s, whole, clock)
+    append = w.Warehouse.append
+
+    def failing(wh, name, rows):
+        if name == stop_before:
+            raise OSError("made up for the test")
+        append(wh, name, rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(w.Warehouse, "append", failing)
+        with pytest.raises(OSError, match="made up"):
+            w.load_star(s, torn, clock)
+    assert set(_counts(w.load_star(s, torn, clock)).values()) == {0}  # the first load is completed, and adds all
+    for name in TABLES:
+        a, b = whole.read(name), torn.read(name)
+        assert a.count() > 0 and a.exceptAll(b).count() == b.exceptAll(a).count() == 0
