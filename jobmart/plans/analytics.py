@@ -19,6 +19,7 @@ from jobmart.operators.ordering import top_n_per_key
 from jobmart.operators.ranks import box_stats, hazen_quantiles, rank_of_values, value_ranks
 from jobmart.plans.duck_sql import box_stats_sql, hazen_sql
 from jobmart.plans.star import STAR_CTES_SQL, Star
+from jobmart.session import cut_lineage
 
 APPLICATION_TYPES = {
     # Named application types get their own column; all else is n_other.
@@ -175,7 +176,8 @@ def salary_width(facts: DataFrame) -> DataFrame:
 
 
 def apply_rate_percentiles(facts: DataFrame) -> DataFrame:
-    ranked = rank_of_values(facts.select("job_id", "industry", "apply_rate"), ["industry"], "apply_rate")
+    rows = cut_lineage(facts.select("job_id", "industry", "apply_rate"))  # ranks read them twice
+    ranked = rank_of_values(rows, ["industry"], "apply_rate")
     pct = F.when(F.col("group_n") == 1, F.lit(0.0)).otherwise(
         (F.col("value_rank") - 1) / (F.col("group_n") - 1)
     )
@@ -228,7 +230,7 @@ def industry_salary_ranking(facts: DataFrame) -> DataFrame:
 
 def salary_outliers(facts: DataFrame) -> DataFrame:
     """Each job with a maximum salary, flagged against its pay period's box-plot fences."""
-    rows = facts.where(F.col("max_salary").isNotNull()).select("job_id", "pay_period", "max_salary")
+    rows = cut_lineage(facts.where(F.col("max_salary").isNotNull()).select("job_id", "pay_period", "max_salary"))
     q = hazen_quantiles(value_ranks(rows, ["pay_period"], "max_salary"), ["pay_period"], "max_salary", {"q1": 0.25, "q3": 0.75})
     fences = q.select(
         "pay_period",
@@ -257,12 +259,17 @@ def _facts(spark: SparkSession, root: str) -> DataFrame:
     return Star.from_root(spark, root).facts
 
 
+def _job_facts(spark: SparkSession, root: str) -> DataFrame:
+    """For analyses that use no company attributes."""
+    return Star.from_root(spark, root).job_facts
+
+
 def company_engagement_by_id(spark: SparkSession, root: str) -> DataFrame:
     return engagement_by_company_id(_facts(spark, root))
 
 
 def monthly_posting_volume(spark: SparkSession, root: str) -> DataFrame:
-    return volume_by_month(_facts(spark, root))
+    return volume_by_month(_job_facts(spark, root))
 
 
 def industry_remote_share(spark: SparkSession, root: str) -> DataFrame:
@@ -270,11 +277,11 @@ def industry_remote_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def work_type_apply_rate(spark: SparkSession, root: str) -> DataFrame:
-    return apply_rate_by_work_type(_facts(spark, root))
+    return apply_rate_by_work_type(_job_facts(spark, root))
 
 
 def salary_by_pay_period_currency(spark: SparkSession, root: str) -> DataFrame:
-    return salary_by_unit(_facts(spark, root))
+    return salary_by_unit(_job_facts(spark, root))
 
 
 def salary_box_all_industries(spark: SparkSession, root: str) -> DataFrame:
@@ -290,7 +297,7 @@ def top_jobs_by_views_per_industry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sponsored_engagement(spark: SparkSession, root: str) -> DataFrame:
-    return engagement_by_sponsorship(_facts(spark, root))
+    return engagement_by_sponsorship(_job_facts(spark, root))
 
 
 def quarterly_industry_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -302,11 +309,11 @@ def company_size_engagement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def application_type_by_work_type(spark: SparkSession, root: str) -> DataFrame:
-    return application_types_by_work_type(_facts(spark, root))
+    return application_types_by_work_type(_job_facts(spark, root))
 
 
 def salary_width_by_work_type(spark: SparkSession, root: str) -> DataFrame:
-    return salary_width(_facts(spark, root))
+    return salary_width(_job_facts(spark, root))
 
 
 def apply_rate_percentile_in_industry(spark: SparkSession, root: str) -> DataFrame:
@@ -314,11 +321,11 @@ def apply_rate_percentile_in_industry(spark: SparkSession, root: str) -> DataFra
 
 
 def cumulative_company_postings(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_company_postings(_facts(spark, root))
+    return monthly_company_postings(_job_facts(spark, root))
 
 
 def company_activity_span(spark: SparkSession, root: str) -> DataFrame:
-    return activity_span(_facts(spark, root))
+    return activity_span(_job_facts(spark, root))
 
 
 def industry_salary_rank(spark: SparkSession, root: str) -> DataFrame:
@@ -326,11 +333,11 @@ def industry_salary_rank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remote_trend_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return remote_share_by(_facts(spark, root), year_month("Date").alias("year_month"))
+    return remote_share_by(_job_facts(spark, root), year_month("Date").alias("year_month"))
 
 
 def salary_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
-    return salary_outliers(_facts(spark, root))
+    return salary_outliers(_job_facts(spark, root))
 
 
 # -- DuckDB statements, used to test the Spark plans ------------------------------------

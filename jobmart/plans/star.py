@@ -163,15 +163,18 @@ class Star:
         self.__dict__["enriched"] = cut_lineage(self.enriched)
         return self
 
-    def _rows(self, keyed: bool) -> tuple[DataFrame, list[Column]]:
-        if keyed:
-            return self.enriched, [F.col("row_key").asc()]
-        return self.joined, joined_order()
-
     # -- dimensions -------------------------------------------------------------
     def company_rows(self, keyed: bool = True) -> DataFrame:
-        """DimCompany: per posting company, the attributes of its earliest joined row."""
-        rows, order = self._rows(keyed)
+        """DimCompany: per posting company, the attributes of its earliest joined row.
+
+        That row stems from the company's first line. Without keys, only that
+        line is joined to the lookups, of which the first combination counts.
+        """
+        if keyed:
+            rows, order = self.enriched, [F.col("row_key").asc()]
+        else:
+            lines = first_per_key(self.typed.where(F.col("company_id").isNotNull()), ["company_id"], source_order())
+            rows, order = join_lookups(lines, self.companies, self.company_industries), joined_order()
         first = first_per_key(rows.where(F.col("company_id").isNotNull()), ["company_id"], order)
         return first.select("company_id", *COMPANY_ATTRIBUTES)
 
@@ -204,8 +207,10 @@ class Star:
         company is null: a job whose first line lacks a company is not loaded.
         All columns of that row stay available, so the snapshot needs no join
         back to the salary and date dimensions (their key is this row's key).
+        Without keys the job's first line will do, as the joined rows of a line
+        differ in company attributes only.
         """
-        rows, order = self._rows(keyed)
+        rows, order = (self.enriched, [F.col("row_key").asc()]) if keyed else (self.typed, source_order())
         rows = with_measures(rows.where(F.col("job_id").isNotNull()))
         first = first_per_key(rows, ["job_id"], order)
         return first.where(F.col("company_id").isNotNull())
@@ -228,11 +233,12 @@ class Star:
 
         With ``keyed=False`` the same rows come without salary_id and date_id.
         """
-        facts = self.fact_rows(keyed)
-        company = self.company_rows(keyed=False).withColumnRenamed("company_id", "__cid")
-        joined = facts.drop(*COMPANY_ATTRIBUTES).join(
-            company, F.col("company_id") == F.col("__cid"), "inner"
-        )
+        company = self.company_rows(keyed=False)
+        facts = self.fact_rows(keyed).drop(*COMPANY_ATTRIBUTES).join(company, "company_id")
+        return self._snapshot_columns(facts, keyed)
+
+    def _snapshot_columns(self, facts: DataFrame, keyed: bool) -> DataFrame:
+        """The snapshot's columns, in its order, as far as ``facts`` can give them."""
         parts = dates.listing_columns("listed_time")
         out = []
         for f in schemas.SNAPSHOT.fields:
@@ -241,9 +247,9 @@ class Star:
                     out.append(F.col("row_key").alias(f.name))
             elif f.name in parts:
                 out.append(parts[f.name].alias(f.name))
-            else:
+            elif f.name in facts.columns:
                 out.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        return joined.select(*out)
+        return facts.select(*out)
 
     @cached_property
     def fact_snapshot(self) -> DataFrame:
@@ -254,6 +260,11 @@ class Star:
         """Key-free snapshot rows for reports that show no surrogate key."""
         return self.snapshot(keyed=False)
 
+    @cached_property
+    def job_facts(self) -> DataFrame:
+        """Snapshot rows without keys and company attributes: one scan and one shuffle of the posting lines."""
+        return self._snapshot_columns(self.fact_rows(keyed=False).drop(*COMPANY_ATTRIBUTES), keyed=False)
+
 
 # -- registered jobs: (spark, root) -> DataFrame ---------------------------------
 

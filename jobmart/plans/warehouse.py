@@ -25,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,13 +35,11 @@ from pyspark.sql.types import StructType
 from jobmart import schemas
 from jobmart.functions import dates
 from jobmart.operators.checks import foreign_key_violations, primary_key_violations
-from jobmart.operators.ordering import first_per_key
 from jobmart.plans.star import (
     DATE_COLUMNS,
     SALARY_COLUMNS,
     STAR_CTES_SQL,
     Star,
-    source_order,
 )
 from jobmart.session import cut_lineage, new_run_dir, read_parquet_if_present
 from jobmart.sources import tables
@@ -258,88 +257,81 @@ def run_daily(job: Callable[[], object], at: str = DAILY_RUN_AT, runs: int | Non
         done += 1
 
 
-def merge_latest_counts(current: DataFrame | None, lines: DataFrame) -> DataFrame:
-    """Upsert the newest scraped counts of each job.
-
-    ``lines`` are typed posting lines. Per job the latest line in source
-    order gives views and applies; n_lines, first_src_file and
-    last_src_file describe all its lines. A stored job is replaced only when
-    the batch's latest line is at least as new as the stored one, so merging
-    the same lines twice changes nothing and an older batch never overwrites
-    newer counts. Jobs absent from the batch stay as stored.
-    """
-    lines = lines.where(F.col("job_id").isNotNull())
-    order = [F.col("ingested_at").desc(), F.col("src_file").desc(), F.col("src_row").desc()]
-    latest = first_per_key(lines, ["job_id"], order).select(
-        "job_id", "views", "applies",
-        F.col("ingested_at").alias("last_ingested_at"), F.col("src_file").alias("last_src_file"),
-        F.col("src_row").alias("last_src_row"),
-    )
-    first = first_per_key(lines, ["job_id"], source_order()).select(
-        "job_id", F.col("src_file").alias("first_src_file")
-    )
-    n = lines.groupBy("job_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"))
-    batch = latest.join(first, "job_id").join(n, "job_id").select(*LATEST_COUNTS_COLUMNS)
-    if current is None:
-        return batch
-    b = batch.alias("b")
-    c = current.select(*LATEST_COUNTS_COLUMNS).alias("c")
-    j = b.join(c, F.col("b.job_id") == F.col("c.job_id"), "full_outer")
-    newer = F.col("c.job_id").isNull() | (
-        F.col("b.job_id").isNotNull()
-        & (
-            F.struct("b.last_ingested_at", "b.last_src_file", "b.last_src_row")
-            >= F.struct("c.last_ingested_at", "c.last_src_file", "c.last_src_row")
+def counts_by_file(lines: DataFrame) -> DataFrame:
+    """Per job and landing file, the number of typed lines and the counts of the last one."""
+    order = F.struct("src_row")
+    return (
+        lines.where(F.col("job_id").isNotNull())
+        .groupBy("job_id", "ingested_at", "src_file")
+        .agg(
+            F.max_by(F.struct("views", "applies"), order).alias("last"),
+            F.count(F.lit(1)).cast("bigint").alias("n_lines"),
         )
+        .select("job_id", "ingested_at", "src_file", "last.views", "last.applies", "n_lines")
     )
-    return j.select(*[F.when(newer, F.col(f"b.{x}")).otherwise(F.col(f"c.{x}")).alias(x) for x in LATEST_COUNTS_COLUMNS])
+
+
+def merge_counts(stored: DataFrame | None, lines: DataFrame) -> DataFrame:
+    """Counts by job and file after merging typed lines: a file's lines replace what it gave before.
+
+    A batch holds all lines of its files. Merging files one by one, in any
+    order or again, gives the same table as merging them at once.
+    """
+    new = counts_by_file(lines)
+    if stored is None:
+        return new
+    key = ["job_id", "src_file"]
+    return stored.join(new.select(key), key, "left_anti").unionByName(new)
+
+
+def latest_counts(by_file: DataFrame) -> DataFrame:
+    """Each job's newest counts, its number of lines, and the files of its first and latest lines."""
+    order = F.struct("ingested_at", "src_file")
+    return by_file.groupBy("job_id").agg(
+        F.max_by(F.struct("views", "applies"), order).alias("last"),
+        F.sum("n_lines").alias("n_lines"),
+        F.min_by("src_file", order).alias("first_src_file"),
+        F.max_by("src_file", order).alias("last_src_file"),
+    ).select("job_id", "last.views", "last.applies", "n_lines", "first_src_file", "last_src_file")
 
 
 class VersionedTable:
-    """A Parquet table kept as numbered versions ``<path>/version=N``.
+    """A Parquet table kept as numbered versions, each in a folder of its own.
 
-    Each upsert reads the newest version and writes the next one, so a
-    reader never sees a half-written table, earlier versions stay readable,
-    and the table is never read and overwritten by the same job. One writer
+    Each upsert reads the newest version and writes the next one, so a reader
+    never sees a half-written table and earlier versions stay readable. A
+    version counts once it is in the list ``<path>/versions``, which follows
+    its complete write; what a crashed write leaves is never read. One writer
     at a time is assumed.
     """
 
-    VERSION = "version"
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def _versions(self) -> DataFrame:
+        listed = read_parquet_if_present(self.spark, f"{self.path}/versions", schemas.VERSIONS)
+        return listed if listed is not None else self.spark.createDataFrame([], schemas.VERSIONS)
+
     def latest_version(self) -> int | None:
-        versions = read_parquet_if_present(self.spark, self.path)
-        if versions is None:
-            return None
-        return versions.select(F.max(self.VERSION)).first()[0]
+        return self._versions().select(F.max("version")).first()[0]
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.latest_version() if version is None else version
-        if v is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/{self.VERSION}={v}")
+        """A version, by default the newest; None while there is none."""
+        listed = self._versions().where(F.lit(version).isNull() | (F.col("version") == F.lit(version)))
+        found = listed.orderBy(F.desc("version")).first()
+        return self.spark.read.parquet(f"{self.path}/{found.folder}") if found else None
 
     def write_next(self, rows: DataFrame) -> int:
-        v = (self.latest_version() or 0) + 1
-        rows.write.mode("errorifexists").parquet(f"{self.path}/{self.VERSION}={v}")
-        return v
+        version, folder = (self.latest_version() or 0) + 1, f"rows-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        self.spark.createDataFrame([(version, folder)], schemas.VERSIONS).write.mode("append").parquet(f"{self.path}/versions")
+        return version
 
 
 def upsert_latest_counts(table: VersionedTable, lines: DataFrame) -> DataFrame:
-    """Merge the newest counts of ``lines`` (typed posting lines) into ``table``; return the new version."""
-    merged = merge_latest_counts(table.read(), lines)
-    v = table.write_next(merged)
-    return table.read(v)
-
-
-LATEST_COUNTS_COLUMNS = [
-    "job_id", "views", "applies", "n_lines", "first_src_file", "last_src_file",
-    "last_ingested_at", "last_src_row",
-]
-LATEST_COUNTS_OUTPUT = ["job_id", "views", "applies", "n_lines", "first_src_file", "last_src_file"]
+    """Merge whole landing files of typed lines into ``table`` and return every job's latest counts."""
+    return latest_counts(table.read(table.write_next(merge_counts(table.read(), lines))))
 
 
 # -- registered jobs ------------------------------------------------------------------
@@ -419,7 +411,7 @@ def dimension_orphans(spark: SparkSession, root: str) -> DataFrame:
 def latest_posting_counts(spark: SparkSession, root: str) -> DataFrame:
     """Merge the inputs' newest counts into a new table keyed by job_id and return it."""
     table = VersionedTable(spark, f"{new_run_dir(spark, 'latest_counts')}/table")
-    return upsert_latest_counts(table, Star.from_root(spark, root).typed).select(*LATEST_COUNTS_OUTPUT)
+    return upsert_latest_counts(table, Star.from_root(spark, root).typed)
 
 
 # -- DuckDB statements, used to test the Spark plans ------------------------------------

@@ -141,6 +141,9 @@ AUDIT_LOG = ETL_LOG
 # The landing file that each stored job was loaded from.
 FACT_LINEAGE = _schema(("job_id", LongType()), ("src_file", StringType()))
 
+# The complete versions of a versioned table and their folders.
+VERSIONS = _schema(("version", LongType()), ("folder", StringType()))
+
 # A row when a load is staged at ``path`` and one when it is done. Its surrogate
 # keys follow ``first_key`` and reach ``top_key``.
 LOAD_JOURNAL = _schema(

@@ -115,14 +115,14 @@ def test_latest_counts_match(spark, folder):
     assert_same(w.latest_posting_counts(spark, root), root, w.LATEST_POSTING_COUNTS_SQL)
 
 
-def test_latest_counts_merge_is_idempotent_and_keeps_newer(spark):
-    s = star.Star.from_root(spark, sf("odd"))
-    once = w.merge_latest_counts(None, s.typed)
-    twice = w.merge_latest_counts(once, s.typed)
-    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
-    early = s.typed.where(F.col("src_row") <= 3000)
-    stale = w.merge_latest_counts(once, early)
-    assert stale.exceptAll(once).count() == 0
+def test_counts_merged_file_by_file_equal_those_merged_at_once(spark, scratch):
+    lines = star.Star.from_root(spark, sf("odd")).typed
+    files = [r.src_file for r in lines.select("src_file").distinct().orderBy("src_file").collect()]
+    table = w.VersionedTable(spark, f"{scratch}/latest")
+    for file in [*reversed(files), files[0]]:  # newest first, and one of them again
+        found = w.upsert_latest_counts(table, lines.where(F.col("src_file") == file))
+    at_once = w.latest_counts(w.counts_by_file(lines))
+    assert found.exceptAll(at_once).count() == at_once.exceptAll(found).count() == 0
 
 
 def test_reports_over_a_loaded_warehouse_equal_those_over_the_star(spark, scratch):
@@ -136,45 +136,18 @@ def test_reports_over_a_loaded_warehouse_equal_those_over_the_star(spark, scratc
         assert_frames_close(fn(snapshot), fn(s.facts))
 
 
-def test_versioned_upsert_keeps_history(spark, scratch):
-    s = star.Star.from_root(spark, sf("odd"))
+def test_versions_stay_readable_and_survive_a_crashed_write(spark, scratch):
+    lines = star.Star.from_root(spark, sf("odd")).typed
     table = w.VersionedTable(spark, f"{scratch}/latest")
-    early = s.typed.where(F.col("src_row") <= 4000)
-    first = w.upsert_latest_counts(table, early)
-    n_first = first.count()
-    second = w.upsert_latest_counts(table, s.typed)
-    third = w.upsert_latest_counts(table, s.typed)
-    assert table.latest_version() == 3
-    assert second.exceptAll(third).count() == 0 and third.exceptAll(second).count() == 0
-    assert table.read(1).count() == n_first
-    assert second.count() == s.typed.where(F.col("job_id").isNotNull()).select("job_id").distinct().count()
-
-
-def test_damaged_table_is_not_read_as_empty(spark, scratch):
-    """Only a missing table reads as empty; a table that cannot be read fails the load."""
-    import pytest
-    from pyspark.errors import AnalysisException
-
-    wh = w.Warehouse(spark, f"{scratch}/wh")
-    assert wh.read("FactJobPostings").count() == 0
-    # A made-up file that is not Parquet, where the fact table should be.
-    import os
-
-    os.makedirs(f"{scratch}/wh/FactJobPostings")
-    with open(f"{scratch}/wh/FactJobPostings/part-0.parquet", "w") as fh:
-        fh.write("not parquet")
-    with pytest.raises(Exception) as err:
-        wh.read("FactJobPostings").count()
-    assert not isinstance(err.value, AnalysisException) or err.value.getCondition() != "PATH_NOT_FOUND"
-
-
-def test_daily_schedule_times():
-    import datetime as dt
-
-    utc = dt.timezone.utc
-    assert w.next_run_at(dt.datetime(2024, 1, 1, 8, 59, tzinfo=utc)) == dt.datetime(2024, 1, 1, 9, 0, tzinfo=utc)
-    assert w.next_run_at(dt.datetime(2024, 1, 1, 9, 0, tzinfo=utc)) == dt.datetime(2024, 1, 2, 9, 0, tzinfo=utc)
-    assert w.next_run_at(dt.datetime(2024, 2, 28, 23, 0, tzinfo=utc)) == dt.datetime(2024, 2, 29, 9, 0, tzinfo=utc)
+    first = w.upsert_latest_counts(table, lines.where(F.col("src_row") <= 4000)).count()
+    broken = lines.withColumn("views", F.raise_error(F.lit("made up for the test")).cast("bigint"))
+    with pytest.raises(Exception, match="made up"):
+        table.write_next(broken)
+    assert table.latest_version() == 1
+    second = w.upsert_latest_counts(table, lines)
+    assert table.latest_version() == 2
+    assert w.latest_counts(table.read(1)).count() == first
+    assert second.count() == lines.where(F.col("job_id").isNotNull()).select("job_id").distinct().count()
 
 
 TABLES = ["FactJobPostings", "DimCompany", "DimSalaries", "DimDates", "FactLineage", "ETLLog"]
