@@ -2,7 +2,7 @@
 
     python -m jobmart list
     python -m jobmart run report_company_engagement --input IN [--output OUT --format parquet]
-    python -m jobmart load --input IN --warehouse WH [--daily-at 09:00]
+    python -m jobmart load (--input IN | --csv DATASET) --warehouse WH [--daily-at 09:00]
     python -m jobmart stream-load --landing LAND --lookups IN --warehouse WH --checkpoint CK [--trigger "1 minute"]
     python -m jobmart monitor --audit-log WH/ETLLog --out OUT --checkpoint CK
 
@@ -28,7 +28,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     run.add_argument("--show", type=int, default=20)
     load = sub.add_parser("load", help="load the star built from an input folder into a warehouse")
-    load.add_argument("--input", required=True)
+    source = load.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="folder of Parquet inputs")
+    source.add_argument("--csv", help="dataset folder of CSV landing files and lookups, at any depth")
     load.add_argument("--warehouse", required=True)
     load.add_argument("--daily-at", help="keep running, once a day at HH:MM UTC")
     stream = sub.add_parser("stream-load", help="load landing posting files as they arrive")
@@ -60,11 +62,13 @@ def main(argv: list[str] | None = None) -> int:
         else:
             df.show(args.show, truncate=False)
     elif args.command == "load":
+        from jobmart.plans.csv_landing import star_from_csv
         from jobmart.plans.star import Star
         from jobmart.plans.warehouse import Warehouse, load_star, run_daily
 
         def once() -> None:
-            load_star(Star.from_root(spark, args.input), Warehouse(spark, args.warehouse)).show()
+            star = star_from_csv(spark, args.csv) if args.csv else Star.from_root(spark, args.input)
+            load_star(star, Warehouse(spark, args.warehouse)).show()
 
         if args.daily_at:
             run_daily(once, at=args.daily_at)

@@ -18,7 +18,7 @@ many files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
@@ -29,6 +29,9 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from jobmart import schemas
+from jobmart.session import cut_lineage
+
 # Field texts that a pandas-style reader treats as missing: the default
 # ``na_values`` of pandas.read_csv, plus the empty field.
 PANDAS_NULL_TOKENS = (
@@ -58,8 +61,12 @@ def convert_text(text: Column, dtype: DataType) -> Column:
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Every field of a header CSV file or folder as text, under the header's names."""
+    return _text_fields(spark.read, path)
+
+
+def _text_fields(reader: DataFrameReader, path: str) -> DataFrame:
     return (
-        spark.read.option("header", True)
+        reader.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
         .option("inferSchema", False)
@@ -68,10 +75,13 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def conform(df: DataFrame, schema: StructType, null_tokens=PANDAS_NULL_TOKENS) -> DataFrame:
+def conform(
+    df: DataFrame, schema: StructType, null_tokens=PANDAS_NULL_TOKENS, keep: dict[str, Column] | None = None
+) -> DataFrame:
     """Select ``schema``'s columns by name from text columns, converting types.
 
-    A column missing from ``df`` comes back all-null; extra columns are dropped.
+    A column missing from ``df`` comes back all-null; extra columns are
+    dropped. ``keep`` adds columns by name.
     """
     present = set(df.columns)
     cols = []
@@ -82,7 +92,7 @@ def conform(df: DataFrame, schema: StructType, null_tokens=PANDAS_NULL_TOKENS) -
             cols.append(convert_text(text, f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *[c.alias(name) for name, c in (keep or {}).items()])
 
 
 def require_columns(df: DataFrame, names: list[str]) -> DataFrame:
@@ -100,15 +110,24 @@ def read_csv_typed(
     return conform(read_csv_text(spark, path), schema, null_tokens)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """A header CSV of unknown layout, with Spark's type inference."""
-    return (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("inferSchema", True)
-        .csv(path)
-    )
+def read_csv_landing(spark: SparkSession, folder: str, name: str = "postings.csv") -> DataFrame:
+    """Posting lines of all landing files called ``name`` (a pattern) at any depth under ``folder``.
+
+    ``src_file`` is a file's path and ``src_row`` grows with the lines of a
+    file, which one task reads from top to bottom. All lines count as arriving
+    now, so their source order is that of paths, then lines. The lines are
+    written to the shared folder at once, as another scan might number them anew.
+    """
+    given = [f.name for f in schemas.POSTINGS_RAW.fields if f.name not in ("src_file", "src_row", "ingested_at")]
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", name)
+    lines = _text_fields(files, folder)
+    place = {
+        "src_file": F.col("_metadata.file_path"),
+        "src_row": F.monotonically_increasing_id(),
+        "ingested_at": F.current_timestamp(),
+    }
+    typed = conform(lines, StructType([f for f in schemas.POSTINGS_RAW.fields if f.name in given]), keep=place)
+    return cut_lineage(typed.select([f.name for f in schemas.POSTINGS_RAW.fields]))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
