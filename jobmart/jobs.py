@@ -35,7 +35,7 @@ JOBS: dict[str, Job] = {
         "top_jobs_by_views_per_industry", "sponsored_engagement", "quarterly_industry_trend",
         "company_size_engagement", "application_type_by_work_type", "salary_width_by_work_type",
         "apply_rate_percentile_in_industry", "cumulative_company_postings", "company_activity_span",
-        "industry_salary_rank", "remote_trend_monthly", "salary_outlier_flags"]),
+        "industry_salary_rank", "remote_trend_monthly", "salary_outlier_flags", "daily_engagement_growth"]),
     **_public_jobs(quality, [
         "posting_quality_report", "quarantine_invalid_postings", "duplicate_job_rows", "lookup_coverage",
         "company_name_conflicts", "industry_label_variants", "landing_file_stats", "listing_lag_histogram",
@@ -44,7 +44,9 @@ JOBS: dict[str, Job] = {
     **_public_jobs(exports, ["export_fact_snapshot", "export_dimension_csv", "dashboard_datasets"]),
     **_public_jobs(warehouse, ["run_etl", "audit_log", "check_primary_key", "check_foreign_key",
                                "latest_posting_counts", "dimension_orphans"]),
-    **_public_jobs(stored, ["stored_reports", "export_stored_snapshot", "audit_reconciliation"]),
+    **_public_jobs(stored, [
+        "stored_reports", "export_stored_snapshot", "audit_reconciliation", "refresh_stored_companies",
+        "repair_stored_warehouse"]),
     **_public_jobs(stream_loads, ["incremental_load_stream", "stream_load_monitor"]),
     **_public_jobs(stream_postings, ["stream_postings_per_day", "stream_company_engagement",
                                      "stream_dedupe_jobs", "stream_late_row_quarantine"]),

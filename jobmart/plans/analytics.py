@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmart.functions.counts import pooled_rate
-from jobmart.functions.dates import year_month
+from jobmart.functions.dates import epoch_millis, epoch_ms_to_date, year_month
 from jobmart.operators.joins import join_null_safe
 from jobmart.operators.ordering import top_n_per_key
 from jobmart.operators.ranks import box_stats, hazen_quantiles, rank_of_values, value_ranks
 from jobmart.plans.duck_sql import box_stats_sql, hazen_sql
-from jobmart.plans.star import STAR_CTES_SQL, Star
+from jobmart.plans.star import STAR_CTES_SQL, Star, source_order
 from jobmart.session import cut_lineage
 
 APPLICATION_TYPES = {
@@ -252,6 +252,27 @@ def salary_box_by_industry_and_period(facts: DataFrame) -> DataFrame:
     return box_stats(facts.select("industry", "pay_period", "med_salary"), ["industry", "pay_period"], "med_salary")
 
 
+def engagement_growth(lines: DataFrame) -> DataFrame:
+    """Per arrival day, the views and applications that jobs gained since their previous known counts."""
+    earlier = Window.partitionBy("job_id").orderBy(*source_order()).rowsBetween(Window.unboundedPreceding, -1)
+    gains = [F.col(x) - F.last(x, ignorenulls=True).over(earlier) for x in ("views", "applies")]
+    return (
+        lines.where(F.col("job_id").isNotNull())
+        .select(
+            "job_id",
+            epoch_ms_to_date(epoch_millis("ingested_at")).alias("arrival_date"),
+            gains[0].alias("views_gained"),
+            gains[1].alias("applies_gained"),
+        )
+        .where("views_gained IS NOT NULL OR applies_gained IS NOT NULL")
+        .groupBy("arrival_date")
+        .agg(
+            F.count_distinct("job_id").alias("n_jobs"),
+            *[F.coalesce(F.sum(x), F.lit(0)).cast("bigint").alias(x) for x in ("views_gained", "applies_gained")],
+        )
+    )
+
+
 # -- registered jobs ------------------------------------------------------------------
 
 
@@ -336,6 +357,10 @@ def remote_trend_monthly(spark: SparkSession, root: str) -> DataFrame:
     return remote_share_by(_job_facts(spark, root), year_month("Date").alias("year_month"))
 
 
+def daily_engagement_growth(spark: SparkSession, root: str) -> DataFrame:
+    return engagement_growth(Star.from_root(spark, root).typed)
+
+
 def salary_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
     return salary_outliers(_job_facts(spark, root))
 
@@ -483,3 +508,17 @@ SELECT s.job_id, s.pay_period, s.max_salary, f.lower_fence, f.upper_fence,
 FROM snapshot s JOIN f ON s.pay_period IS NOT DISTINCT FROM f.pay_period
 WHERE s.max_salary IS NOT NULL
 """
+
+DAILY_ENGAGEMENT_GROWTH_SQL = STAR_CTES_SQL + """
+, gains AS (
+  SELECT job_id, CAST(ingested_at AS DATE) AS arrival_date,
+         views - LAST_VALUE(views IGNORE NULLS) OVER earlier AS v,
+         applies - LAST_VALUE(applies IGNORE NULLS) OVER earlier AS a
+  FROM typed WHERE job_id IS NOT NULL
+  WINDOW earlier AS (PARTITION BY job_id ORDER BY ingested_at, src_file, src_row
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT arrival_date, COUNT(DISTINCT job_id) AS n_jobs, CAST(COALESCE(SUM(v), 0) AS BIGINT) AS views_gained,
+       CAST(COALESCE(SUM(a), 0) AS BIGINT) AS applies_gained
+FROM gains WHERE v IS NOT NULL OR a IS NOT NULL GROUP BY arrival_date
+"""

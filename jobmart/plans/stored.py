@@ -1,4 +1,4 @@
-"""Reads of a stored warehouse: its snapshot, reports, export and reconciliation.
+"""Jobs over a stored warehouse: snapshot, reports, export, reconciliation, refresh and repair.
 
 These jobs start from the tables that earlier loads wrote, not from posting
 lines, so they cost joins over the stored rows and nothing of the star's
@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmart import schemas
 from jobmart.plans.exports import SNAPSHOT_FOLDER, export_snapshot, read_snapshot
 from jobmart.plans.reports import store_reports
-from jobmart.session import new_run_dir
+from jobmart.plans.warehouse import VersionedTable
+from jobmart.session import cut_lineage, new_run_dir
 from jobmart.sources import tables
 
 #: Where an input folder keeps each stored warehouse table.
@@ -66,6 +67,49 @@ def reconcile(audit_log: DataFrame, warehouse: Mapping[str, DataFrame]) -> DataF
     )
 
 
+def refreshed_companies(stored: DataFrame, companies: DataFrame, industries: DataFrame) -> DataFrame:
+    """Stored companies with today's size and industry, and whether that changed them.
+
+    Of several values in a lookup the smallest counts; where it has none the
+    stored value stays.
+    """
+    sizes = companies.groupBy("company_id").agg(F.min("company_size").alias("new_size"))
+    labels = industries.groupBy("company_id").agg(F.min("industry").alias("new_industry"))
+    size, industry = F.coalesce("new_size", "company_size"), F.coalesce("new_industry", "industry")
+    same = size.eqNullSafe(F.col("company_size")) & industry.eqNullSafe(F.col("industry"))
+    return (
+        stored.join(sizes, "company_id", "left")
+        .join(labels, "company_id", "left")
+        .select("company_id", "company_name", size.alias("company_size"), industry.alias("industry"), (~same).alias("is_changed"))
+    )
+
+
+def repair(warehouse: Mapping[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    """Each table's rows with a ``reason`` for those that break a key, null for rows that stay.
+
+    Facts that refer to no row of a dimension are ``orphaned``; of other rows
+    with one primary key all but one are ``repeated``. Rows that stay are
+    written to ``<path>/<table>``, the others to ``<path>/removed/<table>``.
+    """
+    judged = {}
+    for name, rows in warehouse.items():
+        orphaned = F.lit(False)
+        if name == "FactJobPostings":
+            for key, dimension in schemas.FOREIGN_KEYS.items():
+                known = warehouse[dimension].select(key).distinct().withColumn(f"__{key}", F.lit(True))
+                rows, orphaned = rows.join(known, key, "left"), orphaned | F.col(f"__{key}").isNull()
+        key = schemas.PRIMARY_KEYS[name]
+        copy = F.row_number().over(Window.partitionBy(key, "__orphaned").orderBy(key))
+        reason = F.when(F.col("__orphaned"), F.lit("orphaned")).when(copy > 1, F.lit("repeated"))
+        rows = cut_lineage(
+            rows.withColumn("__orphaned", orphaned).withColumn("reason", reason).select(*warehouse[name].columns, "reason")
+        )
+        rows.where("reason IS NULL").drop("reason").write.parquet(f"{path}/{name}")
+        rows.where("reason IS NOT NULL").write.parquet(f"{path}/removed/{name}")
+        judged[name] = rows
+    return judged
+
+
 def export_stored_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Export the stored warehouse's snapshot as CSV and return it read back."""
     path = f"{new_run_dir(spark, 'export')}/{SNAPSHOT_FOLDER}"
@@ -83,6 +127,27 @@ def audit_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return reconcile(tables.read_etl_log(spark, root), read_stored(spark, root))
 
 
+def refresh_stored_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Write the stored companies, refreshed from the lookups, as a new version of their table and return it."""
+    lookups = tables.read_companies(spark, root), tables.read_company_industries(spark, root)
+    table = VersionedTable(spark, new_run_dir(spark, "companies"))
+    return table.read(table.write_next(refreshed_companies(read_stored(spark, root)["DimCompany"], *lookups)))
+
+
+def repair_stored_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Write the stored warehouse with its keys restored; return what each table had, lost and kept."""
+    found = None
+    for name, rows in repair(read_stored(spark, root), new_run_dir(spark, "repaired")).items():
+        count = rows.agg(
+            F.count(F.lit(1)).alias("rows_before"),
+            F.count_if(F.col("reason") == "orphaned").alias("rows_orphaned"),
+            F.count_if(F.col("reason") == "repeated").alias("rows_repeated"),
+            F.count_if(F.col("reason").isNull()).alias("rows_after"),
+        ).select(F.lit(name).alias("table_name"), "*")
+        found = count if found is None else found.unionByName(count)
+    return found
+
+
 # -- DuckDB statements, used to test the Spark plans ------------------------------------
 
 AUDIT_RECONCILIATION_SQL = """
@@ -100,3 +165,25 @@ WITH stored AS (
 SELECT table_name, logged.n AS logged_rows, stored.n AS stored_rows, stored.n - logged.n AS unlogged_rows
 FROM stored JOIN logged USING (table_name)
 """
+
+REFRESH_STORED_COMPANIES_SQL = """
+SELECT s.company_id, company_name, COALESCE(c.v, company_size) AS company_size, COALESCE(i.v, industry) AS industry,
+       COALESCE(c.v, company_size) IS DISTINCT FROM company_size OR COALESCE(i.v, industry) IS DISTINCT FROM industry
+         AS is_changed
+FROM stored_companies s
+LEFT JOIN (SELECT company_id, MIN(company_size) AS v FROM companies GROUP BY ALL) c USING (company_id)
+LEFT JOIN (SELECT company_id, MIN(industry) AS v FROM company_industries GROUP BY ALL) i USING (company_id)
+"""
+
+REPAIR_STORED_WAREHOUSE_SQL = """
+WITH sound AS (
+  SELECT job_id FROM stored_facts WHERE company_id IN (SELECT company_id FROM stored_companies)
+    AND salary_id IN (SELECT salary_id FROM stored_salaries) AND date_id IN (SELECT date_id FROM stored_dates)
+), sizes AS (
+  SELECT 'DimCompany' AS t, COUNT(*) AS n, COUNT(*) AS m, COUNT(DISTINCT company_id) AS k FROM stored_companies
+  UNION ALL SELECT 'DimSalaries', COUNT(*), COUNT(*), COUNT(DISTINCT salary_id) FROM stored_salaries
+  UNION ALL SELECT 'DimDates', COUNT(*), COUNT(*), COUNT(DISTINCT date_id) FROM stored_dates
+  UNION ALL SELECT 'FactJobPostings', (SELECT COUNT(*) FROM stored_facts), COUNT(*), COUNT(DISTINCT job_id) FROM sound
+)
+SELECT t AS table_name, n AS rows_before, n - m AS rows_orphaned, m - k AS rows_repeated, k AS rows_after FROM sizes
+"""

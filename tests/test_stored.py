@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from jobmart.plans import reports, stored
+from jobmart.plans import analytics, reports, stored
 from tests.conftest import sf
 from tests.oracle import assert_same
 
@@ -23,6 +23,9 @@ JOIN stored_dates USING (date_id)
 def test_stored_jobs_match(spark, folder):
     root = sf(folder)
     assert_same(stored.audit_reconciliation(spark, root), root, stored.AUDIT_RECONCILIATION_SQL)
+    assert_same(stored.refresh_stored_companies(spark, root), root, stored.REFRESH_STORED_COMPANIES_SQL)
+    assert_same(stored.repair_stored_warehouse(spark, root), root, stored.REPAIR_STORED_WAREHOUSE_SQL)
+    assert_same(analytics.daily_engagement_growth(spark, root), root, analytics.DAILY_ENGAGEMENT_GROWTH_SQL)
     snapshot = stored.stored_snapshot(stored.read_stored(spark, root))
     exported = stored.export_stored_snapshot(spark, root)
     assert exported.dtypes == snapshot.dtypes
@@ -45,3 +48,10 @@ def test_reconciliation_finds_a_missing_entry(spark):
     )
     lost = int(last.description.split()[1])
     assert {k: after[k] - before[k] for k in before} == {k: lost * (k == "DimDates") for k in before}
+
+
+def test_a_repaired_warehouse_needs_no_repair(spark, scratch):
+    stored.repair(stored.read_stored(spark, sf("odd")), f"{scratch}/once")
+    repaired = {x: spark.read.parquet(f"{scratch}/once/{x}") for x in stored.STORED_FILES}
+    again = stored.repair(repaired, f"{scratch}/twice")
+    assert all(rows.where("reason IS NOT NULL").count() == 0 < rows.count() for rows in again.values())
