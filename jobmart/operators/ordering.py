@@ -48,9 +48,9 @@ def dense_row_numbers(
 ) -> DataFrame:
     """Number all rows 1..N in ascending (bucket, order_in_bucket) order.
 
-    ``bucket`` must be non-null columns whose ascending order is the leading
-    part of the global order, so that every bucket value covers a contiguous
-    range of it; ``order_in_bucket`` orders rows inside a bucket. A bucket's
+    ``bucket`` must be columns whose ascending order is the leading part of
+    the global order, so that every bucket value covers a contiguous range of
+    it; a null among them fails the job, as its place would be unknown; ``order_in_bucket`` orders rows inside a bucket. A bucket's
     size bounds the work of one window task, so callers choose buckets with a
     bounded number of rows (for example a file and a range of line numbers).
 
@@ -61,7 +61,8 @@ def dense_row_numbers(
     shuffle join otherwise.
     """
     names = [f"__b{i}" for i in range(len(bucket))]
-    keyed = df.select("*", *[c.alias(n) for c, n in zip(bucket, names)])
+    unknown = F.raise_error(F.lit("a row without a place in the source order cannot be numbered"))
+    keyed = df.select("*", *[F.coalesce(c, unknown).alias(n) for c, n in zip(bucket, names)])
     sizes = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

@@ -12,9 +12,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobmart import schemas
 from jobmart.operators.checks import primary_key_violations
+from jobmart.operators.ordering import dense_row_numbers
 from jobmart.plans import charts, reports, warehouse as w
 from jobmart.plans.star import Star
 from jobmart.sources.csv_files import read_csv_typed
@@ -139,3 +141,10 @@ def test_loads(golden, spark, scratch):
     second = {r.table_name: r.rows_appended for r in w.load_star(star, wh).collect()}
     assert set(second.values()) == {0}
     assert wh.read("ETLLog").count() == 4
+
+
+def test_lines_without_a_place_are_refused_not_lost(spark):
+    """Made-up rows: the second has no line number."""
+    rows = spark.createDataFrame([("f", 1), ("f", None)], "src_file string, src_row long")
+    with pytest.raises(Exception, match="without a place"):
+        dense_row_numbers(rows, [F.col("src_file"), F.col("src_row")], [F.col("src_row")]).collect()
