@@ -19,6 +19,7 @@ import heapq
 import re
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,11 +86,11 @@ class PieceCodec:
                 heapq.heappush(agenda, (ranks[longer], left, far, longer))
             if near >= 0 and (longer := parts[near] + union) in ranks:
                 heapq.heappush(agenda, (ranks[longer], near, left, longer))
-        ids = self._pieces
-        parts = [x for x in parts if x]
-        if all(x in ids for x in parts):
+        parts, ids = [x for x in parts if x], self._pieces
+        try:
             return tuple([ids[x] for x in parts])
-        return tuple(chain.from_iterable(map(self._ids, parts)))
+        except KeyError:  # a character that no piece covers
+            return tuple(chain.from_iterable(map(self._ids, parts)))
 
     def _ids(self, piece: str) -> list[int]:
         if piece in self._pieces:
@@ -122,7 +123,9 @@ def piece_ids(text: Column, path: str) -> Column:
             own = use.encode(part)
             same += [a == b for a, b in zip(own, use.library.encode(part, num_threads=1), strict=True)]
             decoded += use.library.decode(own, num_threads=1)
-            ids.append(pa.array(own, pa.list_(pa.int32())))
+            ends = np.cumsum([0, *map(len, own)])
+            flat = np.fromiter(chain.from_iterable(own), np.int32, ends[-1])
+            ids.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)))
         return pa.StructArray.from_arrays(
             [pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *ids]), pa.array(decoded, pa.string()), pa.array(same, pa.bool_())],
             names=["ids", "decoded", "matches_library"],
