@@ -87,10 +87,10 @@ def plain_phrases(text: str | None) -> list[tuple[int, str]]:
     return sorted(found)
 
 
-def test_license_phrases_equal_plain_search(spark, odd, prose_rows):
+def test_license_phrases_equal_plain_search(spark, odd):
     rng = random.Random(9)
     parts = ["under the", "MIT", "license", "Apache License,", "version 2.0", "cc-by-nc", "é", "CC BY", "NC\n", "Under THE mit License."]
-    rows = [(k, " ".join(rng.choice(parts) for _ in range(30))) for k in range(300)] + prose_rows[:0]
+    rows = [(k, " ".join(rng.choice(parts) for _ in range(30))) for k in range(300)]
     found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     for (_, text), r in zip(rows, sorted(found, key=lambda r: r.doc_id), strict=True):
         assert sorted((x.first_word, x.label) for x in r.base) == plain_phrases(text)
