@@ -13,7 +13,6 @@ every text whole.
 
 from __future__ import annotations
 
-import functools
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
@@ -35,17 +34,27 @@ EPOCHS = 5
 RATE = 0.5
 #: Documents that score this much or more are predicted to be good.
 THRESHOLD = 0.7
-#: Words kept per Python worker, about 150 bytes each; a full memo starts anew.
-MEMO_WORDS = 1_000_000
+#: Words that a task remembers, about 200 bytes each; a full memo starts anew.
+MEMO_WORDS = 400_000
 #: The bucket of a word that repeats the one before it.
 _REPEAT = 0
 
 
-def word_buckets(word: bytes) -> list[int]:
-    """Buckets of a word and its character n-grams, with marks for its start and end."""
-    marked = f"<{word.decode()}>"
-    grams = {marked} | {marked[k : k + n] for n in NGRAM_CHARS for k in range(len(marked) - n + 1)}
-    return [zlib.crc32(x.encode()) % BUCKETS for x in sorted(grams)]
+def word_buckets(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(word number, bucket) of every word and of its character n-grams, with marks for its start and end."""
+    marked = [f"<{x.decode()}>" for x in words]
+    sizes = np.array([len(x) for x in marked], np.int64)
+    owner = np.repeat(np.arange(len(words)), sizes)
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(owner))  # characters up to the word's end
+    letters = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    owners, hashes = [np.arange(len(words))], [np.array([zlib.crc32(x) for x in words], np.uint64)]
+    for n in NGRAM_CHARS:
+        grams = np.full(len(letters), n, np.uint64)
+        for k in range(n):
+            grams = (grams ^ np.roll(letters, -k)) * np.uint64(0x9E3779B97F4A7C15)
+        owners.append(owner[left >= n])
+        hashes.append(grams[left >= n] >> np.uint64(32))
+    return np.concatenate(owners), (np.concatenate(hashes) % np.uint64(BUCKETS)).astype(np.int64)
 
 
 def _pair_buckets(heads: np.ndarray) -> np.ndarray:
@@ -55,38 +64,40 @@ def _pair_buckets(heads: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """The distinct words of some texts by number, each with its buckets."""
+    """The distinct words of some texts by number."""
 
     def __init__(self):
         self.number: dict[bytes, int] = {}
-        self.buckets: list[list[int]] = []
-        self.heads: list[int] = []
 
-    def read(self, text: str) -> np.ndarray:
-        """The numbers of a text's words."""
-        words = text.encode().split()
-        for word in set(words).difference(self.number):
-            self.number[word] = len(self.number)
-            self.buckets.append(word_buckets(word))
-            self.heads.append(zlib.crc32(word))
-        return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+    def read(self, texts: Iterable[str]) -> tuple[list[np.ndarray], list[bytes]]:
+        """The numbers of each text's words, and the words not seen before, in the order of their numbers."""
+        rows, new = [], []
+        for text in texts:
+            words = text.encode().split()
+            for word in words:
+                if word not in self.number:
+                    self.number[word] = len(self.number)
+                    new.append(word)
+            rows.append(np.fromiter(map(self.number.__getitem__, words), np.int64, len(words)))
+        return rows, new
 
 
 def features(texts: Iterable[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each text its buckets, each once, and the share of all its features that fall in them."""
-    words = Words()
-    rows = [words.read(x) for x in texts]
-    sizes = np.array([len(x) for x in words.buckets], np.int64)
-    starts, flat = np.cumsum(sizes) - sizes, np.array([k for x in words.buckets for k in x], np.int64)
-    heads, found = np.array(words.heads, np.uint64), []
+    rows, words = Words().read(texts)
+    owners, buckets = word_buckets(words)
+    order = np.argsort(owners, kind="stable")
+    flat, sizes = buckets[order], np.bincount(owners, minlength=len(words))
+    starts, heads = np.cumsum(sizes) - sizes, np.array([zlib.crc32(x) for x in words], np.uint64)
+    found = []
     for row in rows:
         distinct, counts = np.unique(row, return_counts=True)
         own = sizes[distinct]
         places = np.repeat(starts[distinct] - np.cumsum(own) + own, own) + np.arange(own.sum())
         weights = np.bincount(flat[places], np.repeat(counts, own), BUCKETS)
         np.add.at(weights, _pair_buckets(heads[row]), 1)
-        buckets = np.flatnonzero(weights)
-        found.append((buckets.astype(np.int32), (weights[buckets] / max(1, weights.sum())).astype(np.float32)))
+        used = np.flatnonzero(weights)
+        found.append((used.astype(np.int32), (weights[used] / max(1, weights.sum())).astype(np.float32)))
     return found
 
 
@@ -158,24 +169,19 @@ class Scorer:
         self._forget()
 
     def _forget(self) -> None:
-        self._number: dict[bytes, int] = {}
+        self._words = Words()
         self._sums, self._sizes, self._heads = array("d"), array("q"), array("Q")
 
-    def _read(self, text: str) -> np.ndarray:
-        words = text.encode().split()
-        for word in set(words).difference(self._number):
-            own = word_buckets(word)
-            self._number[word] = len(self._number)
-            self._sums.append(self._weights[own].sum())
-            self._sizes.append(len(own))
-            self._heads.append(zlib.crc32(word))
-        return np.fromiter(map(self._number.__getitem__, words), np.int64, len(words))
-
     def log_odds(self, texts: list[str]) -> list[float]:
         """Of good quality, for each whole text."""
-        if len(self._number) > self._memo_words:
+        if len(self._sizes) > self._memo_words:
             self._forget()
-        rows = [self._read(x) for x in texts]
+        rows, new = self._words.read(texts)
+        if new:
+            owners, buckets = word_buckets(new)
+            self._sums.extend(np.bincount(owners, self._weights[buckets], len(new)))
+            self._sizes.extend(np.bincount(owners, minlength=len(new)))
+            self._heads.extend(map(zlib.crc32, new))
         sums, sizes, heads = np.array(self._sums), np.array(self._sizes), np.array(self._heads)
         found = []
         for row in rows:
@@ -184,20 +190,15 @@ class Scorer:
         return found
 
 
-@functools.lru_cache(maxsize=1)
-def _scorer(model: QualityModel) -> Scorer:
-    return Scorer(model)
-
-
 def quality_score(text: Column, model: QualityModel) -> Column:
     """Probability (0 to 1) that each text is of good quality; a null text counts as an empty one."""
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        found: list[float] = []
-        for part in text_slices(texts):
-            found += _scorer(model).log_odds(part)
-        return pa.array(1 / (1 + np.exp(-np.array(found, float))))
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scorer = Scorer(model)  # one for each task, so that no words outlive it
+        for texts in batches:
+            found = [x for part in text_slices(texts) for x in scorer.log_odds(part)]
+            yield pa.array(1 / (1 + np.exp(-np.array(found, float))))
 
     return score(text)
 
