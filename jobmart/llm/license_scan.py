@@ -4,12 +4,14 @@ Texts are read as words in lower case with single spaces between them. A notice
 that may have k errors is cut into k + 1 seeds: however k errors fall, one seed
 stays whole, so plain searches for the seeds find every place worth a look. The
 regex library then matches the notice there with a bounded number of errors and
-gives its exact span. Each document is one row's own work, without a shuffle.
+gives its exact span. Names of licenses often differ by less than that: what tells
+them apart, such as a version number, must stand without errors. Each document is one row's own work, without a shuffle.
 """
 
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,11 +25,16 @@ from jobmart.llm.corpus import read_corpus
 
 @dataclass(frozen=True)
 class Notice:
-    """A license's label and the words of a notice; up to ``errors`` characters may differ."""
+    """A license's label and the words of a notice; up to ``errors`` characters may differ.
+
+    None of them may be in the ``telling`` parts, which tell the license from
+    others (with spaces, they are whole words), or in a number.
+    """
 
     label: str
     words: str
     errors: int = 2
+    telling: tuple[str, ...] = ()
 
 
 #: Wordings that name a license wherever they stand, exactly.
@@ -38,12 +45,12 @@ PHRASES = (
 )
 #: Longer notices, in which errors still leave no doubt.
 NOTICES = (
-    Notice("mit", "released under the mit license"),
+    Notice("mit", "released under the mit license", telling=(" mit ",)),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", 6),
     Notice("apache-2", "licensed under the apache license version 2", 3),
-    Notice("cc-by-nc", "licensed under cc by nc"),
-    Notice("cc-by-nc", "creative commons attribution noncommercial", 3),
-    Notice("gpl-3", "gnu general public license version 3", 3),
+    Notice("cc-by-nc", "licensed under cc by nc", telling=(" nc ",)),
+    Notice("cc-by-nc", "creative commons attribution noncommercial", 3, ("non",)),
+    Notice("gpl-3", "gnu general public license version 3", 3, (" gnu ",)),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification", 6),
 )
 
@@ -75,8 +82,24 @@ def _pattern(notice: Notice) -> regex.Pattern:
     return regex.compile(rb"(?b)(?:%s){e<=%d}" % (regex.escape(notice.words.encode()), notice.errors))
 
 
+_NUMBER = re.compile(rb"[0-9]+")
+
+
+def _tells(text: bytes, start: int, end: int, notice: Notice) -> bool:
+    """Whether the whole words around a match have the notice's telling parts and the same numbers."""
+    found = text[text.rfind(b" ", 0, start + 1) : text.find(b" ", end - 1) + 1]
+    return all(x.encode() in found for x in notice.telling) and _NUMBER.findall(found) == _NUMBER.findall(
+        notice.words.encode()
+    )
+
+
 def fuzzy_matches(text: bytes, notice: Notice) -> Iterator[tuple[int, int, int]]:
-    """(start, end, errors) of a notice in a text of words, from left to right without overlap."""
+    """(start, end, errors) of a notice in a text of words, from left to right without overlap.
+
+    The text has a space before and after each word.
+    """
+    if not all(x.encode() in text for x in notice.telling):
+        return
     size, slack = len(notice.words), notice.errors
     windows = sorted({max(0, at - place - slack) for place, seed in seeds(notice) for at in _places(text, seed)})
     done = 0
@@ -84,7 +107,7 @@ def fuzzy_matches(text: bytes, notice: Notice) -> Iterator[tuple[int, int, int]]
         if start + slack < done:
             continue
         found = _pattern(notice).search(text, max(start, done), start + size + 3 * slack)
-        if found:
+        if found and _tells(text, found.start(), found.end(), notice):
             yield found.start(), found.end(), sum(found.fuzzy_counts)
             done = found.end()
 

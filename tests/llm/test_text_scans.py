@@ -98,16 +98,51 @@ def test_license_phrases_equal_plain_search(spark, odd):
     assert license_scan.scan_licenses(odd.limit(0)).count() == 0
 
 
+def telling_places(notice: license_scan.Notice) -> set[int]:
+    """Places of the characters that tell a license from others, with the spaces around whole words."""
+    words = f" {notice.words} "
+    spans = [(words.index(x), words.index(x) + len(x)) for x in notice.telling]
+    spans += [m.span() for m in re.finditer("[0-9]+", words)]
+    return {k - 1 for a, b in spans for k in range(a, b)}
+
+
 def test_notices_are_found_with_up_to_their_errors():
     rng = random.Random(10)
     for notice in license_scan.NOTICES:
         for errors in range(notice.errors + 1):
             typed = list(notice.words)
-            for at in rng.sample(range(len(typed)), errors):
+            for at in rng.sample(sorted({*range(len(typed))} - telling_places(notice)), errors):
                 typed[at] = "" if rng.random() < 0.3 and typed[at] != " " else "q"
             found = license_scan.scan(f"Some words first. {''.join(typed)}. And more.")
             best = [x for x in found["spans"] if x["label"] == notice.label and x["errors"] <= errors]
             assert best and found["score"] >= 1 - errors / len(notice.words)
+        for at in telling_places(notice) & {*range(len(notice.words))}:
+            typed = f"{notice.words[:at]}q{notice.words[at + 1 :]}"
+            assert all(x["errors"] == 0 for x in license_scan.scan(typed)["spans"])
+
+
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("Licensed under CC BY 4.0", set()),
+        ("Licensed under CC BY-SA 4.0", set()),
+        ("Licensed under CC BY-ND 4.0", set()),
+        ("Licenced under CC BY-NC 4.0", {"cc-by-nc"}),
+        ("Creative Commons Attribution, commercial", set()),
+        ("Creative Commons Attribution-Non-Comercial", {"cc-by-nc"}),
+        ("GNU General Public License version 2", set()),
+        ("GNU Lesser General Public License version 3", set()),
+        ("GNU Affero General Public License version 3", set()),
+        ("GNU General Public Licence, version 3.0", {"gpl-3"}),
+        ("Licensed under the Apache License, version 1.1", set()),
+        ("Licenced under the Apache Licence, version 2.0", {"apache-2"}),
+        ("Released under the MIT-0 license", set()),
+        ("Released under the NIT license", set()),
+        ("Relesed under the MIT license", {"mit"}),
+    ],
+)
+def test_similar_licenses_are_told_apart(text, labels):
+    assert {x["label"] for x in license_scan.scan(f"Some words. {text}. And more.")["spans"]} == labels
 
 
 KEYWORDS = "|".join("".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in x) for x in ("password", "passwd", "secret", "token", "api_?key"))
