@@ -43,8 +43,11 @@ PHRASES = (
     Notice("apache-2", "apache license version 2", 0),
     Notice("cc-by-nc", "cc by nc", 0),
 )
-#: Longer notices, in which errors still leave no doubt.
+#: The same wordings and longer notices, in which errors still leave no doubt.
 NOTICES = (
+    Notice("mit", "under the mit license", telling=(" mit ",)),
+    Notice("apache-2", "apache license version 2"),
+    Notice("cc-by-nc", "cc by nc", 1, (" cc", " nc ")),
     Notice("mit", "released under the mit license", telling=(" mit ",)),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", 6),
     Notice("apache-2", "licensed under the apache license version 2", 3),
@@ -135,7 +138,9 @@ def scan(text: str, phrases: tuple[Notice, ...] = PHRASES, notices: tuple[Notice
     for x in notices:
         for start, end, errors in fuzzy_matches(joined, x):
             start, end = start + (joined[start] == 32), end - (joined[end - 1] == 32)
-            near.append(span(x.label, start, end, errors))
+            found = span(x.label, start, end, errors)
+            if found not in base:
+                near.append(found)
             score = max(score, 1 - errors / len(x.words))
     spans = sorted(base + near, key=lambda x: (x["first_word"], x["last_word"], x["label"], x["errors"]))
     return {"n_words": len(words), "spans": spans, "base": base, "score": score}

@@ -139,12 +139,24 @@ def test_notices_are_found_with_up_to_their_errors():
         ("Released under the MIT-0 license", set()),
         ("Released under the NIT license", set()),
         ("Relesed under the MIT license", {"mit"}),
+        ("Distributed under the MIT licence", {"mit"}),
+        ("Available under the BSD licence", set()),
+        ("See the Apache Licence, version 2.0", {"apache-2"}),
+        ("See the Apache Licence, version 1.1", set()),
+        ("Terms: CCBY-NC", {"cc-by-nc"}),
+        ("Terms: CC BY-ND", set()),
+        ("Vitamin C by NC", set()),
     ],
 )
 def test_similar_licenses_are_told_apart(text, labels):
     assert {x["label"] for x in license_scan.scan(f"Some words. {text}. And more.")["spans"]} == labels
 
 
+def test_exact_phrases_are_listed_once():
+    found = license_scan.scan("Available under the MIT license.")
+    assert found["spans"] == found["base"] == [{"label": "mit", "first_word": 1, "last_word": 4, "errors": 0}]
+
+
 KEYWORDS = "|".join("".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in x) for x in ("password", "passwd", "secret", "token", "api_?key"))
 PLAIN_FORMS = {
     "assign": re.compile(rf"""(?:{KEYWORDS})["']?\x20*[:=]\x20*["']?(?P<value>[A-Za-z0-9+/_.=-]+)"""),
