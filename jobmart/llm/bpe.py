@@ -3,8 +3,9 @@
 A byte-level BPE vocabulary splits a text before it merges anything, and never
 merges across a split. A word therefore has the same ids wherever it stands,
 so the library encodes each distinct word once per Python worker and texts are
-put together from a memo of words. Vocabularies that normalise texts or split
-them in another way are handed whole texts.
+put together from a memo of words. Texts that contain an added token, such as
+<|endoftext|>, are handed to the library whole, as are all texts for vocabularies
+that normalise texts or split them in another way.
 """
 
 from __future__ import annotations
@@ -47,7 +48,8 @@ _BYTE_LETTERS = _byte_letters()
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    No special tokens are added, and their names in a text are ordinary text.
+    No special tokens are added. Those that a text contains get their own ids,
+    as the library does by default.
     """
 
     def __init__(self, path: str, memo_words: int = MEMO_WORDS):
@@ -55,7 +57,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._library = Tokenizer.from_file(path)
-        self._library.encode_special_tokens = True
         spec = json.loads(self._library.to_str())
         split = spec["pre_tokenizer"] or {}
         self._by_word = (
@@ -63,8 +64,8 @@ class TextEncoder:
             and split.get("type") == "ByteLevel"
             and split.get("use_regex", True)
             and not split.get("add_prefix_space")
-            and all(token["special"] for token in spec["added_tokens"])
         )
+        self._added = [token["content"] for token in spec["added_tokens"]]
         size = self._library.get_vocab_size()
         self._packed = [k.to_bytes(4, "little") for k in range(size)]
         self._memo: dict[str, bytes] = {}
@@ -79,33 +80,37 @@ class TextEncoder:
         letters = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
         return b"".join([self._packed[x.id] for x in self._library.model.tokenize(letters)])
 
+    def _parts(self, text: str) -> list[str] | str:
+        """The words of a text, or the text itself if the library has to see it whole."""
+        if not self._by_word or any(x in text for x in self._added):
+            return text
+        return _WORDS.findall(text)
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; a null text has none."""
-        waiting: list[list[str]] = []
+        waiting: list[list[str] | str] = []
         chars = 0
         for text in texts:
-            waiting.append(_WORDS.findall(text or "") if self._by_word else [text or ""])
+            waiting.append(self._parts(text or ""))
             chars += len(text or "")
             if chars >= _SLICE_CHARS:
                 yield from self._join(waiting)
                 waiting, chars = [], 0
         yield from self._join(waiting)
 
-    def _join(self, texts: list[list[str]]) -> Iterator[bytes]:
-        if not self._by_word:
-            yield from self._encode([x for (x,) in texts])
-            return
+    def _join(self, texts: list[list[str] | str]) -> Iterator[bytes]:
+        whole = iter(self._encode([x for x in texts if isinstance(x, str)]))
         if len(self._memo) > self._memo_words:
             self._memo = {}
         mixed = []
-        for word in set().union(*texts).difference(self._memo):
+        for word in set().union(*(x for x in texts if not isinstance(x, str))).difference(self._memo):
             if word.removeprefix(" ").isalpha():
                 self._memo[word] = self._merge(word)
             else:
                 mixed.append(word)
         self._memo.update(zip(mixed, self._encode(mixed), strict=True))
         for words in texts:
-            yield b"".join(map(self._memo.__getitem__, words))
+            yield next(whole) if isinstance(words, str) else b"".join(map(self._memo.__getitem__, words))
 
 
 @functools.cache

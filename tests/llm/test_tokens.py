@@ -25,9 +25,7 @@ def bytes_path() -> str:
 
 @pytest.fixture(scope="module")
 def library(bytes_path) -> Tokenizer:
-    found = Tokenizer.from_file(bytes_path)
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(bytes_path)
 
 
 def random_texts(count: int) -> list[str]:
@@ -45,6 +43,12 @@ def test_ids_joined_from_words_equal_those_of_whole_texts(library, bytes_path):
     assert [unpacked(x) for x in TextEncoder(bytes_path, memo_words=500).encode(texts)] == expected
 
 
+def test_special_tokens_in_a_text_keep_their_ids(bytes_path):
+    texts = ["a b", "a <|endoftext|> b", None, "<|endoftext|>", "a <|endoftext b"]
+    found = [unpacked(x) for x in TextEncoder(bytes_path).encode(texts)]
+    assert found[:4] == [[64, 275], [64, 220, 50256, 275], [], [50256]] and 50256 not in found[4]
+
+
 def test_agenda_merges_like_the_library():
     path, texts = vocabulary("piece_bpe_32k.model"), random_texts(20_000)
     assert piece_codec.PieceCodec(path, memo_words=500).encode(texts) == SentencePieceProcessor(model_file=path).encode(texts)
