@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from jobmart.llm import packing, quality_classifier, quality_rules, secret_scan, simhash
 from jobmart.llm.corpus import read_corpus, vocabulary
-from jobmart.session import new_run_dir
+from jobmart.session import cut_lineage, new_run_dir
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -32,9 +32,16 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest doc_id; those without a doc_id stay."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group: the one with the smallest doc_id, or any one if none has a doc_id.
+
+    Rows may repeat or share a doc_id, so they are numbered, and written with
+    their numbers, as these could differ when computed again.
+    """
+    rows = cut_lineage(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
+    key = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "number")
+    groups = simhash.near_duplicates(rows.select(key.alias("key"), "row.text"), doc_id="key")
+    copies = groups.where("doc_id.number != component_id.number").select("doc_id.number")
+    return rows.join(copies, "number", "left_anti").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -72,6 +72,14 @@ def test_stages_decide_and_keep_columns(spark, odd, prose_rows, scratch):
     assert 0 < packed.select("doc_id").distinct().count() <= single.count()
 
 
+def test_one_row_of_each_group_stays(spark, prose_rows, scratch):
+    a, b, c, d, e = [x for _, x in prose_rows if len(x.split()) > 100][:5]
+    rows = [(5, a), (5, a), (None, b), (None, b), (1, c), (7, c), (7, d), (None, e), (9, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(5, a), (None, b), (1, c), (7, d), (9, e)], key=str)
+
+
 @pytest.mark.parametrize("number", range(5))
 def test_stages_take_odd_and_no_rows(number, spark, odd, scratch):
     spark.createDataFrame([(9, 1), (5, None)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
