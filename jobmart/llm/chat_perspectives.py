@@ -5,22 +5,48 @@ others are users with names. System messages stay as they are and are no
 speaker's. Marks for training cover the assistant's messages and their ends.
 
 Long dialogues come in parts of a fixed number of turns, so no row or task has
-to hold a conversation of unbounded length. Only built-in Spark SQL is used.
+to hold a conversation of unbounded length. Where turn numbers are missing or
+repeat, so that such a part would hold more messages than turns, the dialogue is
+cut by the places of its messages instead. Only built-in Spark SQL is used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmart.llm.corpus import read_corpus
+from jobmart.session import cut_lineage
 
 SYSTEM = "system"
-#: Turns in a part; most dialogues have one part.
+#: Turns in a part, and the most messages; most dialogues have one part.
 PART_TURNS = 256
 START, END = "<|im_start|>", "<|im_end|>\n"
 
 
+def parts_by_place(rows: DataFrame, part_turns: int) -> DataFrame:
+    """``rows`` with the part of each message, counted by its place in the dialogue.
+
+    The rows are sorted across all tasks, and equal messages may be in several,
+    so no task has to hold a dialogue or a turn. Only the numbers of messages
+    that each task has of a dialogue are added up in one place.
+    """
+    order = ["conv_id", "turn", "speaker", "text", "tie"]
+    ranges = rows.withColumn("tie", F.monotonically_increasing_id()).repartitionByRange(*order)
+    # The upper bits of these numbers are the task's, and the lower ones count its rows.
+    placed = cut_lineage(
+        ranges.sortWithinPartitions(*order).drop("tie").withColumn("at", F.monotonically_increasing_id())
+    ).withColumn("task", F.shiftright("at", 33))
+    before = Window.partitionBy("conv_id").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        placed.groupBy("conv_id", "task")
+        .agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("size"))
+        .select("conv_id", "task", (F.coalesce(F.sum("size").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    )
+    part = F.floor((F.col("at") + F.col("shift")) / part_turns)
+    return placed.join(blocks, ["conv_id", "task"]).select(*rows.columns, part.alias("part"))
+
+
 def perspectives(
     messages: DataFrame,
     part_turns: int = PART_TURNS,
@@ -45,7 +71,13 @@ def perspectives(
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
     speakers = rows.where(F.col("speaker") != SYSTEM).select("conv_id", F.col("speaker").alias("assistant")).distinct()
-    parts = rows.groupBy("conv_id", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part")).agg(
+    by_turn = rows.withColumn("part", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)))
+    sizes = by_turn.groupBy("conv_id", "part").count()
+    crowded = cut_lineage(sizes.where(F.col("count") > part_turns).select("conv_id").distinct())
+    cut = by_turn.join(crowded, "conv_id", "left_anti")
+    if not crowded.isEmpty():
+        cut = cut.unionByName(parts_by_place(rows.join(crowded, "conv_id", "left_semi"), part_turns))
+    parts = cut.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("messages")
     )
     rendered = parts.join(speakers, "conv_id").withColumn(

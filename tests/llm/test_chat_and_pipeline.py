@@ -48,6 +48,19 @@ def test_long_dialogues_come_in_parts_that_join_up(spark):
     assert whole == {x: "".join(r.text for r in parts if r.assistant == x) for x in ("ann", "bob")}
 
 
+def test_parts_are_bounded_without_distinct_turns(spark):
+    rows = [(1, None, "ann" if k % 3 else "bob", f"é {k % 40}") for k in range(300)]
+    rows += [(1, k // 20, "bob", "Yes.") for k in range(100)]
+    rows += [(2, k, "ann", f"{k}") for k in range(20)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    whole = {(r.conv_id, r.assistant): r.text for r in perspectives(table, part_turns=1000).collect()}
+    parts = sorted(perspectives(table, part_turns=7).collect(), key=lambda r: r.part)
+    assert max(r.n_messages for r in parts) == 7
+    assert [r.part for r in parts if r.conv_id == 1 and r.assistant == "ann"] == [*range(58)]
+    joined = {x: "".join(r.text for r in parts if (r.conv_id, r.assistant) == x) for x in whole}
+    assert joined == whole and len(whole) == 3
+
+
 def test_stages_decide_and_keep_columns(spark, odd, prose_rows, scratch):
     secret = "token = 0123456789abcdef0123456789abcdef"
     rows = [(k, x, "en", "s", len(x)) for k, x in prose_rows if len(x.split()) > 40]
