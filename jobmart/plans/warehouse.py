@@ -2,14 +2,22 @@
 
 Layout under one folder::
 
-    DimCompany/  DimSalaries/  DimDates/  FactJobPostings/  ETLLog/  FactLineage/  LoadJournal/
+    DimCompany/  DimSalaries/  DimDates/  FactJobPostings/  ETLLog/
+    FactLineage/  FactKeys/  LandingFiles/  LoadJournal/  TableFolders/
 
 A load builds the star from the inputs and inserts only what is new: facts
 whose job_id is not stored, companies that are not stored, and the salary and
 date rows of the new facts. Surrogate keys continue above those of earlier
 loads. New rows are staged in the shared work folder and checked first; on a
 violation nothing is written. Checks and key numbering read the new rows and
-the stored companies they refer to, never whole stored tables.
+the stored companies they refer to, never whole stored tables. The jobs that are
+stored are looked up in FactKeys, which keeps a folder per range of job_id: a load
+reads only the ranges that its jobs fall in.
+
+Loads leave files of their own. ``compact`` merges a table's files into a new
+folder and then names that folder in TableFolders. Whoever reads meanwhile still
+finds all rows in the old one, which stays until somebody removes it; later loads
+append to the new one.
 
 A staged load is entered in the journal before its first append, with its audit
 entries, and marked as done after its last. When a load stopped in between,
@@ -26,7 +34,7 @@ import datetime as dt
 import logging
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,12 +51,29 @@ from jobmart.plans.star import (
 )
 from jobmart.session import cut_lineage, new_run_dir, read_parquet_if_present
 from jobmart.sources import tables
+from jobmart.sources.listing import list_files
 
 log = logging.getLogger(__name__)
 
 AUDIT_TABLE = "ETLLog"
 LINEAGE_TABLE = "FactLineage"
 JOURNAL_TABLE = "LoadJournal"
+KEYS_TABLE = "FactKeys"
+FILES_TABLE = "LandingFiles"
+FOLDERS_TABLE = "TableFolders"
+#: Tables beside the star.
+OWN_TABLES = {
+    AUDIT_TABLE: schemas.AUDIT_LOG,
+    LINEAGE_TABLE: schemas.FACT_LINEAGE,
+    JOURNAL_TABLE: schemas.LOAD_JOURNAL,
+    KEYS_TABLE: schemas.FACT_KEYS,
+    FILES_TABLE: schemas.LANDING_FILES,
+    FOLDERS_TABLE: schemas.TABLE_FOLDERS,
+}
+#: Consecutive values of job_id that share a folder of FactKeys.
+KEYS_PER_RANGE = 1_000_000
+#: Merged files get about the first size; a table is merged when several files are below the second.
+FILE_BYTES, SMALL_FILE_BYTES = 128 << 20, 32 << 20
 AUDIT_ACTION = "INSERT"
 AUDIT_TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 DAILY_RUN_AT = "09:00"
@@ -67,21 +92,32 @@ def audit_description(n: F.Column, table: F.Column) -> F.Column:
 
 
 class Warehouse:
-    """The warehouse tables under one folder."""
+    """The warehouse tables under one folder.
+
+    An instance remembers where its tables are; ``refresh`` looks again, which a
+    reader needs only to see rows loaded after a table was merged.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._folders: dict[str, str] | None = None
+
+    def refresh(self) -> "Warehouse":
+        rows = read_parquet_if_present(self.spark, f"{self.path}/{FOLDERS_TABLE}", schemas.TABLE_FOLDERS)
+        self._folders = {}
+        if rows is not None:  # a row for each time that a table was written anew
+            latest = rows.groupBy("table_name").agg(F.max_by("folder", "version").alias("folder"))
+            self._folders = {r.table_name: r.folder for r in latest.collect()}
+        return self
 
     def table_path(self, name: str) -> str:
-        return f"{self.path}/{name}"
+        if self._folders is None:
+            self.refresh()
+        return f"{self.path}/{self._folders.get(name, name)}"
 
     def schema(self, name: str) -> StructType:
-        if name == AUDIT_TABLE:
-            return schemas.AUDIT_LOG
-        if name in (LINEAGE_TABLE, JOURNAL_TABLE):
-            return schemas.FACT_LINEAGE if name == LINEAGE_TABLE else schemas.LOAD_JOURNAL
-        return schemas.STAR_TABLES[name]
+        return OWN_TABLES.get(name) or schemas.STAR_TABLES[name]
 
     def create_tables(self, audit_log: DataFrame | None = None) -> "Warehouse":
         """Create every missing table empty; an existing table is left as it is.
@@ -105,7 +141,77 @@ class Warehouse:
         return {name: self.read(name) for name in schemas.STAR_TABLES}
 
     def append(self, name: str, rows: DataFrame) -> None:
-        conform(rows, self.schema(name)).write.mode("append").parquet(self.table_path(name))
+        self._write(name, rows, self.table_path(name))
+
+    def _write(self, name: str, rows: DataFrame, path: str) -> None:
+        rows = conform(rows, self.schema(name))
+        if name == KEYS_TABLE:  # a file per range and load, unless a range is large
+            rows.hint("rebalance", "key_range").write.mode("append").partitionBy("key_range").parquet(path)
+        else:
+            rows.write.mode("append").parquet(path)
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Write a table anew. Readers find the old rows until all new ones are there."""
+        folder = f"{name}-{uuid.uuid4().hex[:12]}"
+        self._write(name, rows, f"{self.path}/{folder}")
+        version = self.read(FOLDERS_TABLE).select(F.max("version")).first()[0] or 0
+        self.append(FOLDERS_TABLE, self.spark.createDataFrame([(version + 1, name, folder)], schemas.TABLE_FOLDERS))
+        self.refresh()
+
+    def key_folders(self) -> DataFrame:
+        """FactKeys, made from the stored facts where a warehouse doesn't have it yet."""
+        self.table_path(KEYS_TABLE)
+        if KEYS_TABLE not in self._folders:
+            self.replace(KEYS_TABLE, with_key_range(self.read("FactJobPostings").select("job_id").distinct()))
+        return self.read(KEYS_TABLE)
+
+    def stored_jobs(self, jobs: DataFrame) -> DataFrame:
+        """The job_id of stored facts, from the ranges that those of ``jobs`` fall in only.
+
+        The driver gets the number of each range, of which there are as many as folders.
+        """
+        keys = self.key_folders()
+        ranges = with_key_range(jobs.select("job_id")).select("key_range").distinct().collect()
+        return keys.where(F.col("key_range").isin([r.key_range for r in ranges])).select("job_id")
+
+    def compact(self, names: Iterable[str] = (*schemas.STAR_TABLES, LINEAGE_TABLE)) -> dict[str, tuple[int, int]]:
+        """Merge the small files of tables; return each table's number of files before and after.
+
+        Afterwards at most one file of a table is small. The audit log stays as
+        it is, as monitors follow its folder.
+        """
+        counts = {name: self._compact(name) for name in names}
+        if any(after < before for before, after in counts.values()):
+            self.key_folders()
+            self.replace(KEYS_TABLE, self.read(KEYS_TABLE))
+        return counts
+
+    def _compact(self, name: str) -> tuple[int, int]:
+        before, size, small = self._files(name)
+        n_files, parts = before, max(1, size // FILE_BYTES)
+        while small > 1:  # again if the rows took much less room in large files
+            self.replace(name, self.read(name).repartition(parts))
+            n_files, size, small = self._files(name)
+            parts = max(1, min(parts // 2, size // FILE_BYTES))
+        return before, n_files
+
+    def _files(self, name: str) -> tuple[int, int, int]:
+        """Number of data files, their bytes, and how many are small."""
+        if read_parquet_if_present(self.spark, self.table_path(name), self.schema(name)) is None:
+            return 0, 0, 0
+        return tuple(
+            list_files(self.spark, self.table_path(name))
+            .agg(
+                F.count(F.lit(1)),
+                F.coalesce(F.sum("size_bytes"), F.lit(0)),
+                F.count_if(F.col("size_bytes") < SMALL_FILE_BYTES),
+            )
+            .first()
+        )
+
+
+def with_key_range(jobs: DataFrame) -> DataFrame:
+    return jobs.withColumn("key_range", F.floor(F.col("job_id") / F.lit(KEYS_PER_RANGE)).cast("bigint"))
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -125,12 +231,18 @@ def star_rows(facts: DataFrame, companies: DataFrame, first_key: int) -> dict[st
         "DimSalaries": keyed.select(F.col("__key").alias("salary_id"), *SALARY_COLUMNS),
         "DimDates": keyed.select(F.col("__key").alias("date_id"), *[parts[c].alias(c) for c in DATE_COLUMNS]),
         LINEAGE_TABLE: keyed.select("job_id", "src_file"),
+        KEYS_TABLE: with_key_range(keyed.select("job_id")),
         "FactJobPostings": keyed.withColumns({"salary_id": F.col("__key"), "date_id": F.col("__key")}),
     }
 
 
-def violations(facts: DataFrame, companies: DataFrame, stored_companies: DataFrame) -> DataFrame:
-    """(rule, key_value, n_rows) where the new rows, with the stored companies they refer to, break a key."""
+def violations(
+    facts: DataFrame, companies: DataFrame, stored_companies: DataFrame, stored_repeats: bool = False
+) -> DataFrame:
+    """(rule, key_value, n_rows) where the new rows, with the stored companies they refer to, break a key.
+
+    With ``stored_repeats`` a company that was stored several times before is no violation.
+    """
     repeated = [
         rows.groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows > 1").select(
             F.lit(f"{key} repeats").alias("rule"), "key_value", "n_rows"
@@ -145,7 +257,7 @@ def violations(facts: DataFrame, companies: DataFrame, stored_companies: DataFra
     unresolved = (
         referenced.join(matches, "company_id", "left")
         .select(F.col("company_id").alias("key_value"), F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
-        .where("n_rows != 1")
+        .where("n_rows = 0" if stored_repeats else "n_rows != 1")
         .select(F.lit("company_id is not one company").alias("rule"), "key_value", "n_rows")
     )
     return repeated[0].unionByName(repeated[1]).unionByName(repeated[2]).unionByName(unresolved)
@@ -178,11 +290,14 @@ def audit_entries(facts: DataFrame, companies: DataFrame, existing: DataFrame, w
 def append_staged(wh: Warehouse, path: str, first_key: int, again: bool = False) -> None:
     """Append a staged load to the warehouse; ``again`` leaves out what an earlier attempt has appended."""
     read = wh.spark.read.parquet
-    rows = star_rows(read(f"{path}/facts"), read(f"{path}/companies"), first_key)
-    for name, new in {**rows, AUDIT_TABLE: read(f"{path}/log")}.items():
+    rows = star_rows(read(f"{path}/facts"), read(f"{path}/companies"), first_key) | {AUDIT_TABLE: read(f"{path}/log")}
+    files = read_parquet_if_present(wh.spark, f"{path}/files")
+    if files is not None:
+        rows[FILES_TABLE] = files
+    keys = {AUDIT_TABLE: "id", LINEAGE_TABLE: "job_id", KEYS_TABLE: "job_id", FILES_TABLE: "src_file"} | schemas.PRIMARY_KEYS
+    for name, new in rows.items():
         if again:
-            key = {AUDIT_TABLE: "id", LINEAGE_TABLE: "job_id"}.get(name) or schemas.PRIMARY_KEYS[name]
-            new = cut_lineage(conform(new, wh.schema(name)).join(wh.read(name).select(key), key, "left_anti"))
+            new = cut_lineage(conform(new, wh.schema(name)).join(wh.read(name).select(keys[name]), keys[name], "left_anti"))
         wh.append(name, new)
 
 
@@ -194,36 +309,59 @@ def finish_interrupted(wh: Warehouse) -> int:
         append_staged(wh, load.path, load.first_key, again=True)
         wh.append(JOURNAL_TABLE, wh.spark.createDataFrame([(load.path, load.first_key, load.top_key, True)], schemas.LOAD_JOURNAL))
     top = journal.select(F.max("top_key")).first()[0]
-    if top is None:  # a warehouse that was filled before it had a journal
-        stored = [wh.read(x).select(F.max(schemas.PRIMARY_KEYS[x])).first()[0] or 0 for x in ("DimSalaries", "DimDates")]
-        top = max(stored)
+    if top is None:  # a warehouse that was filled before it had a journal; its facts may lack dimension rows
+        used = [("DimSalaries", "salary_id"), ("DimDates", "date_id"), ("FactJobPostings", "salary_id"), ("FactJobPostings", "date_id")]
+        top = max(wh.read(name).select(F.max(key)).first()[0] or 0 for name, key in used)
     return top
 
 
+def gains_by_file(records: DataFrame, facts: DataFrame, companies: DataFrame) -> DataFrame:
+    """LandingFiles rows: per file of ``records`` (src_file, n_records), the new facts and companies it gave."""
+    found = records
+    for rows, gain in ((facts, "jobs_appended"), (companies, "companies_appended")):
+        found = found.join(rows.groupBy("src_file").agg(F.count(F.lit(1)).alias(gain)), "src_file", "left")
+    return found.na.fill(0, ["jobs_appended", "companies_appended"])
+
+
 def load_rows(
-    facts: DataFrame, companies: DataFrame, wh: Warehouse, clock: Callable[[], str] = utc_clock, by_file: bool = False
+    facts: DataFrame,
+    companies: DataFrame,
+    wh: Warehouse,
+    clock: Callable[[], str] = utc_clock,
+    by_file: bool = False,
+    records: DataFrame | None = None,
+    stored_repeats: bool = False,
 ) -> dict[str, int]:
     """Insert what is new among ``facts`` and ``companies``, then log it.
 
     Returns rows appended per star table. Raises ``LoadRejected`` before any
-    append when keys clash.
+    append when keys clash. ``records`` (src_file, n_records) lists the landing
+    files of the load; each is reported once in LandingFiles, by the load that
+    brings it first. ``stored_repeats`` is as in ``violations``.
     """
     spark, path = wh.spark, new_run_dir(wh.spark, "load")
+    wh.refresh()
     first_key = finish_interrupted(wh)
-    for name, rows, key, table in (
-        ("facts", facts, "job_id", "FactJobPostings"),
-        ("companies", companies, "company_id", "DimCompany"),
+    facts = cut_lineage(facts)
+    for name, rows, key, stored in (
+        ("facts", facts, "job_id", wh.stored_jobs(facts)),
+        ("companies", companies, "company_id", wh.read("DimCompany").select("company_id")),
     ):
-        rows.join(wh.read(table).select(key), key, "left_anti").write.parquet(f"{path}/{name}")
+        rows.join(stored, key, "left_anti").write.parquet(f"{path}/{name}")
     new_facts, new_companies = spark.read.parquet(f"{path}/facts"), spark.read.parquet(f"{path}/companies")
-    examples = violations(new_facts, new_companies, wh.read("DimCompany")).limit(10).collect()
+    examples = violations(new_facts, new_companies, wh.read("DimCompany"), stored_repeats).limit(10).collect()
     if examples:
         raise LoadRejected(f"key violations, nothing written: {examples}")
     entries = audit_entries(new_facts, new_companies, wh.read(AUDIT_TABLE), clock(), by_file)
     entries.write.parquet(f"{path}/log")
     gained = spark.read.parquet(f"{path}/log").groupBy("table_name").agg(F.sum("rows_appended")).collect()
     counts = dict.fromkeys(schemas.STAR_TABLES, 0) | {name: n for name, n in gained}
-    if gained:
+    new_files = False
+    if records is not None:
+        reported = gains_by_file(records, new_facts, new_companies)
+        reported.join(wh.read(FILES_TABLE).select("src_file"), "src_file", "left_anti").write.parquet(f"{path}/files")
+        new_files = not spark.read.parquet(f"{path}/files").isEmpty()
+    if gained or new_files:
         top_key = first_key + (new_facts.select(F.max("row_key")).first()[0] or 0)
         wh.append(JOURNAL_TABLE, spark.createDataFrame([(path, first_key, top_key, False)], schemas.LOAD_JOURNAL))
         append_staged(wh, path, first_key)
@@ -232,9 +370,12 @@ def load_rows(
     return counts
 
 
-def load_star(star: Star, wh: Warehouse, clock: Callable[[], str] = utc_clock) -> DataFrame:
+def load_star(
+    star: Star, wh: Warehouse, clock: Callable[[], str] = utc_clock, stored_repeats: bool = False
+) -> DataFrame:
     """Load the star built from ``star``'s inputs. Returns (table_name, rows_appended)."""
-    counts = load_rows(star.fact_rows(keyed=True), star.company_rows(keyed=False), wh, clock)
+    facts, companies = star.fact_rows(keyed=True), star.company_rows(keyed=False)
+    counts = load_rows(facts, companies, wh, clock, stored_repeats=stored_repeats)
     return wh.spark.createDataFrame(
         [(name, int(n)) for name, n in counts.items()], "table_name string, rows_appended bigint"
     )

@@ -141,6 +141,18 @@ AUDIT_LOG = ETL_LOG
 # The landing file that each stored job was loaded from.
 FACT_LINEAGE = _schema(("job_id", LongType()), ("src_file", StringType()))
 
+# The job_id of every stored fact, laid out in folders by ranges of job_id, so
+# that a load reads only the ranges that its jobs fall in.
+FACT_KEYS = _schema(("job_id", LongType()), ("key_range", LongType()))
+
+# What each landing file gave: one row per file, also when it added nothing.
+LANDING_FILES = _schema(
+    ("src_file", StringType()), ("n_records", LongType()), ("jobs_appended", LongType()), ("companies_appended", LongType())
+)
+
+# The folder of a warehouse table since each time it was written anew.
+TABLE_FOLDERS = _schema(("version", LongType()), ("table_name", StringType()), ("folder", StringType()))
+
 # The complete versions of a versioned table and their folders.
 VERSIONS = _schema(("version", LongType()), ("folder", StringType()))
 
