@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.plans import analytics, approx, charts, clusters, exports, quality, reports, star, stored, warehouse
+from jobmart.plans import analytics, approx, charts, clusters, companies, exports, quality, reports, sql_access, star, stored, warehouse
 from jobmart.sources import listing
 from jobmart.streaming import loads as stream_loads
 from jobmart.streaming import postings as stream_postings
@@ -46,7 +46,9 @@ JOBS: dict[str, Job] = {
                                "latest_posting_counts", "dimension_orphans"]),
     **_public_jobs(stored, [
         "stored_reports", "export_stored_snapshot", "audit_reconciliation", "refresh_stored_companies",
-        "repair_stored_warehouse"]),
+        "repair_stored_warehouse", "load_into_stored_warehouse"]),
+    "scan_warehouse": sql_access.scan_warehouse,
+    **_public_jobs(companies, ["recover_jobs_without_company", "company_name_history"]),
     **_public_jobs(stream_loads, ["incremental_load_stream", "stream_load_monitor"]),
     **_public_jobs(stream_postings, ["stream_postings_per_day", "stream_company_engagement",
                                      "stream_dedupe_jobs", "stream_late_row_quarantine"]),

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from jobmart import schemas
 from jobmart.plans.exports import SNAPSHOT_FOLDER, export_snapshot, read_snapshot
 from jobmart.plans.reports import store_reports
-from jobmart.plans.warehouse import VersionedTable
+from jobmart.plans.star import STAR_CTES_SQL, Star
+from jobmart.plans.warehouse import JOURNAL_TABLE, VersionedTable, Warehouse, load_star
 from jobmart.session import cut_lineage, new_run_dir
 from jobmart.sources import tables
 
@@ -127,6 +128,29 @@ def audit_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return reconcile(tables.read_etl_log(spark, root), read_stored(spark, root))
 
 
+def stored_copy(spark: SparkSession, root: str) -> Warehouse:
+    """A warehouse to work on that holds the stored tables and the audit log of an input folder."""
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    for name, rows in read_stored(spark, root).items():
+        wh.append(name, rows)
+    return wh.create_tables(audit_log=tables.read_etl_log(spark, root))
+
+
+def load_into_stored_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Load the posting lines into the stored warehouse; return the facts it gained.
+
+    Repeated keys and missing references that earlier loads left stay as they are.
+    """
+    wh = stored_copy(spark, root)
+    known = wh.read("DimCompany").select("company_id").distinct().withColumn("known", F.lit(True))
+    load_star(Star.from_root(spark, root), wh, stored_repeats=True)
+    before = wh.read(JOURNAL_TABLE).select(F.max("first_key")).first()[0]  # null if nothing was new
+    facts = wh.read("FactJobPostings").where(F.col("salary_id") > F.lit(before))
+    return facts.join(known, "company_id", "left").select(
+        *schemas.FACT_JOB_POSTINGS.fieldNames(), F.col("known").isNull().alias("company_is_new")
+    )
+
+
 def refresh_stored_companies(spark: SparkSession, root: str) -> DataFrame:
     """Write the stored companies, refreshed from the lookups, as a new version of their table and return it."""
     lookups = tables.read_companies(spark, root), tables.read_company_industries(spark, root)
@@ -150,6 +174,12 @@ def repair_stored_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 # -- DuckDB statements, used to test the Spark plans ------------------------------------
 
+# Keys of new salary and date rows are open; those shown are the facts' own.
+LOAD_INTO_STORED_SQL = STAR_CTES_SQL + """
+SELECT f.* EXCLUDE (salary_id, date_id), company_id NOT IN (SELECT company_id FROM stored_companies) AS company_is_new
+FROM fact f WHERE job_id NOT IN (SELECT job_id FROM stored_facts)
+"""
+
 AUDIT_RECONCILIATION_SQL = """
 WITH stored AS (
   SELECT 'DimCompany' AS table_name, COUNT(*) AS n FROM stored_companies

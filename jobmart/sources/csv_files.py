@@ -154,10 +154,11 @@ def csv_layouts(files: DataFrameReader, folder: str, only: Iterable[str] | None
     return [Layout(*row) for row in groups.orderBy("header").collect()]
 
 
-def path_below(folder: str) -> Column:
-    """The path of a row's file, as text without escapes, relative to ``folder``."""
+def path_below(folder: str, path: Column | None = None) -> Column:
+    """A ``_metadata`` path, by default that of a row's file, without escapes and relative to ``folder``."""
     root = F.lit("/" + re.sub(r"^[A-Za-z][\w.+-]*:(//[^/]*)?", "", folder).strip("/") + "/")
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    escaped = F.col("_metadata.file_path") if path is None else path
+    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     place = F.instr(path, root)
     return F.when(place > 0, F.substr(path, place + F.length(root))).otherwise(path)
 

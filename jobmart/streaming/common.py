@@ -36,6 +36,21 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def new_files(spark: SparkSession, folder: str, name: str = "*", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files called ``name`` (a pattern) as they land under ``folder``, by time of arrival: (path, arrived).
+
+    ``path`` is as in ``_metadata.file_path``. Contents are not read. A file that is
+    delivered again under its name is not new.
+    """
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
+    reader = reader.option("pathGlobFilter", name).option("maxFileAge", "3650d")  # late files count too
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    found = reader.load(folder)
+    return found.select(F.col("_metadata.file_path").alias("path"), F.col("modificationTime").alias("arrived"))
+
+
 def postings_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return file_stream(spark, folder, schemas.POSTINGS_RAW, max_files_per_trigger)
 

@@ -19,6 +19,7 @@ from jobmart.functions.counts import parse_count
 from jobmart.functions.dates import MS_PER_DAY, epoch_millis, epoch_ms_to_date
 from jobmart.operators.ordering import first_per_key
 from jobmart.plans.star import source_order
+from jobmart.plans.warehouse import VersionedTable
 from jobmart.session import new_run_dir
 from jobmart.streaming.common import (
     BATCH_COLUMN,
@@ -137,10 +138,13 @@ def jobs_per_day(lines: DataFrame) -> DataFrame:
 
 
 def keep_latest(path: str):
-    """foreachBatch step for complete-mode aggregates: the table at ``path`` holds the latest result."""
+    """foreachBatch step for complete-mode aggregates: the newest version of the table at ``path`` is the latest result.
+
+    A reader during a refresh finds the version before it.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        VersionedTable(batch.sparkSession, path).write_next(batch)
 
     return write
 
@@ -224,10 +228,10 @@ def postings_per_day_queries(spark: SparkSession, lines: DataFrame, out_dir: str
 
 
 def read_postings_per_day(spark: SparkSession, out_dir: str) -> DataFrame:
-    lines = spark.read.parquet(f"{out_dir}/lines")
-    jobs = read_or_none(spark, f"{out_dir}/jobs")
-    if jobs is None:
-        jobs = spark.createDataFrame([], "listing_date date, n_jobs bigint")
+    lines, jobs = (
+        VersionedTable(spark, f"{out_dir}/{name}").read() or spark.createDataFrame([], f"listing_date date, n_{name} bigint")
+        for name in ("lines", "jobs")
+    )
     return lines.join(jobs, "listing_date", "left").select(
         "listing_date", "n_lines", F.coalesce("n_jobs", F.lit(0)).cast("bigint").alias("n_jobs")
     )

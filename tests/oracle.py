@@ -60,7 +60,7 @@ def rows_of(records: list[tuple]) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    return tuple((v is None, str(type(v)), repr(v) if isinstance(v, tuple) else v if v is not None else 0) for v in row)
 
 
 def spark_rows(df) -> list[tuple]:

@@ -160,7 +160,7 @@ def test_load_monitor_counts(spark, scratch):
     out, ckpt = f"{scratch}/latest", f"{scratch}/ckpt"
     for _ in range(2):
         run_to_end(sl.start_load_monitor(spark, table_pattern(root, "etl_log"), out, ckpt, trigger=None))
-    assert_same(spark.read.parquet(out), root, sl.STREAM_LOAD_MONITOR_SQL)
+    assert_same(w.VersionedTable(spark, out).read(), root, sl.STREAM_LOAD_MONITOR_SQL)
 
 
 def test_incremental_load_single_batch_matches(spark):
