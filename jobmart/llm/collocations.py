@@ -304,7 +304,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, limits: Limits =
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string"))
     # Clusters set more shuffle partitions for more data; prefix partitions follow.
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = new_run_dir(spark, "phrases")
     schema = "lang string, ids array<bigint>, word binary, count bigint, place bigint"
 
