@@ -11,7 +11,7 @@ driver:
   single-partition window that ``row_number().over(Window.orderBy(...))``
   implies. Rows are numbered inside value-defined buckets (contiguous ranges
   of the order), and each bucket's offset is the running total of the sizes
-  of the buckets before it, computed over the small per-bucket table.
+  of the buckets before it, taken over periods of buckets and then within each.
 """
 
 from __future__ import annotations
@@ -45,6 +45,7 @@ def dense_row_numbers(
     bucket: Sequence[Column],
     order_in_bucket: Sequence[Column],
     name: str = "row_key",
+    period: Column | None = None,
 ) -> DataFrame:
     """Number all rows 1..N in ascending (bucket, order_in_bucket) order.
 
@@ -54,20 +55,26 @@ def dense_row_numbers(
     size bounds the work of one window task, so callers choose buckets with a
     bounded number of rows (for example a file and a range of line numbers).
 
-    The per-bucket size table has one row per bucket; its running total runs
-    in one task, which is cheap because the table is orders of magnitude
-    smaller than ``df``. Spark's adaptive execution broadcasts it back when its
-    measured size is under the broadcast threshold and falls back to a
+    ``period`` groups buckets that follow each other, such as those of a day: it
+    never falls along the global order. Running totals are then taken over periods
+    and within each, so no task orders all buckets. Without it one task does, which is
+    cheap while there are few of them. Spark's adaptive execution broadcasts the table of buckets
+    back when its measured size is under the broadcast threshold and falls back to a
     shuffle join otherwise.
     """
     names = [f"__b{i}" for i in range(len(bucket))]
     unknown = F.raise_error(F.lit("a row without a place in the source order cannot be numbered"))
-    keyed = df.select("*", *[F.coalesce(c, unknown).alias(n) for c, n in zip(bucket, names)])
-    sizes = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        *names, F.coalesce(F.sum("__n").over(before), F.lit(0)).cast("bigint").alias("__offset")
-    )
+    span = F.lit(0) if period is None else period
+    keyed = df.select("*", *[F.coalesce(c, unknown).alias(n) for c, n in zip(bucket, names)], span.alias("__span"))
+    sizes = keyed.groupBy("__span", *names).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy("__span").orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("__n").over(before), F.lit(0))
+    if period is not None:
+        earlier = Window.orderBy("__span").rowsBetween(Window.unboundedPreceding, -1)
+        spans = sizes.groupBy("__span").agg(F.sum("__n").alias("__total"))
+        spans = spans.select("__span", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__start"))
+        sizes, offset = sizes.join(spans, "__span"), offset + F.col("__start")
+    offsets = sizes.select(*names, offset.cast("bigint").alias("__offset"))
     in_bucket = Window.partitionBy(*names).orderBy(*order_in_bucket)
     numbered = keyed.withColumn("__rn", F.row_number().over(in_bucket))
     out = numbered.join(offsets, names, "inner")

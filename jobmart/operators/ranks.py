@@ -1,13 +1,13 @@
 """Exact order statistics per group without sorting a group in one task.
 
-``value_ranks`` first collapses equal values (map-side), then places each
-distinct value of a group into one of ``n_buckets`` value ranges cut at the
-group's approximate quantiles. Running counts are taken inside each
-(group, range) and offset by the sizes of the ranges below it, which gives
-every distinct value its exact rank interval ``[rank_lo, rank_hi]`` among
-the group's non-null values. A group holding a third of all rows is spread
-over ``n_buckets`` window tasks, and a value repeated a million times is one
-row.
+``value_ranks`` first collapses equal values (map-side), then cuts all distinct
+values, in order of group and value, into ranges of about ``VALUES_PER_RANGE``.
+Running counts are taken inside each (group, range) and offset by the sizes of
+the group's ranges below it, which gives every distinct value its exact rank
+interval ``[rank_lo, rank_hi]`` among the group's non-null values. The ranges
+grow in number with the values, not in size, so a group holding a third of all
+rows is spread over as many tasks as it needs, and a value repeated a million
+times is one row.
 
 On top of it:
 
@@ -30,15 +30,14 @@ from pyspark.sql import functions as F
 from jobmart.operators.joins import join_null_safe
 from jobmart.session import cut_lineage
 
-DEFAULT_BUCKETS = 64
+VALUES_PER_RANGE = 1_000_000
 
 
-def value_ranks(
-    df: DataFrame, groups: Sequence[str], value: str, n_buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def value_ranks(df: DataFrame, groups: Sequence[str], value: str, n_buckets: int | None = None) -> DataFrame:
     """Distinct (groups..., value) with cnt, rank_lo, rank_hi and the group size n.
 
-    Null values are left out; null group keys form their own group.
+    Null values are left out; null group keys form their own group. ``n_buckets``
+    sets the number of ranges, which otherwise follows from that of distinct values.
     """
     groups = list(groups)
     if not groups:
@@ -50,15 +49,11 @@ def value_ranks(
         .groupBy(*groups, value)
         .agg(F.count(F.lit(1)).cast("bigint").alias("cnt"))
     )
-    fractions = [i / n_buckets for i in range(1, n_buckets)]
-    per_group = vals.groupBy(*groups).agg(
-        F.sum("cnt").cast("bigint").alias("n"),
-        F.percentile_approx(value, fractions, 10_000).alias("__splits"),
-    )
-    placed = join_null_safe(vals, per_group, groups)
-    placed = placed.withColumn(
-        "__bucket", F.size(F.filter(F.col("__splits"), lambda s: s < F.col(value)))
-    ).drop("__splits")
+    ranges = n_buckets or -(-vals.count() // VALUES_PER_RANGE)
+    if ranges > 1:  # written, as another run might cut the ranges elsewhere
+        placed = cut_lineage(vals.repartitionByRange(ranges, *groups, value).withColumn("__bucket", F.spark_partition_id()))
+    else:
+        placed = vals.withColumn("__bucket", F.lit(0))
     in_bucket = (
         Window.partitionBy(*groups, "__bucket")
         .orderBy(F.col(value).asc())
@@ -68,7 +63,10 @@ def value_ranks(
     sizes = placed.groupBy(*groups, "__bucket").agg(F.sum("cnt").alias("__bsize"))
     below = Window.partitionBy(*groups).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        *groups, "__bucket", F.coalesce(F.sum("__bsize").over(below), F.lit(0)).alias("__off")
+        *groups,
+        "__bucket",
+        F.coalesce(F.sum("__bsize").over(below), F.lit(0)).alias("__off"),
+        F.sum("__bsize").over(Window.partitionBy(*groups)).cast("bigint").alias("n"),
     )
     ranked = join_null_safe(placed, offsets, [*groups, "__bucket"])
     rank_hi = (F.col("__off") + F.col("__cum")).cast("bigint")
@@ -125,7 +123,7 @@ def hazen_quantiles(
 
 
 def box_stats(
-    df: DataFrame, groups: Sequence[str], value: str, n_buckets: int = DEFAULT_BUCKETS
+    df: DataFrame, groups: Sequence[str], value: str, n_buckets: int | None = None
 ) -> DataFrame:
     """(groups..., n, q1, median, q3, lower_whisker, upper_whisker, n_outliers).
 
@@ -167,7 +165,7 @@ def box_stats(
 
 
 def rank_of_values(
-    df: DataFrame, groups: Sequence[str], value: str, n_buckets: int = DEFAULT_BUCKETS
+    df: DataFrame, groups: Sequence[str], value: str, n_buckets: int | None = None
 ) -> DataFrame:
     """``df`` rows with a non-null value, plus ``value_rank`` (1 + smaller values) and ``group_n``."""
     ranks = value_ranks(df, groups, value, n_buckets).select(

@@ -89,7 +89,8 @@ def number_joined_rows(joined: DataFrame, lines_per_bucket: int = LINES_PER_BUCK
         F.floor(F.col("src_row") / F.lit(lines_per_bucket)),
     ]
     inner = [F.col("src_row").asc(), F.col("industry").asc_nulls_last(), F.col("company_size").asc_nulls_last()]
-    return dense_row_numbers(joined, bucket, inner, "row_key")
+    arrival_day = F.floor(F.unix_seconds("ingested_at") / F.lit(86_400))
+    return dense_row_numbers(joined, bucket, inner, "row_key", arrival_day)
 
 
 def with_measures(joined: DataFrame) -> DataFrame:
