@@ -2,8 +2,10 @@
 
 A byte-level BPE vocabulary splits a text before it merges anything, and never
 merges across a split. A word therefore has the same ids wherever it stands,
-so the library encodes each distinct word once per Python worker and texts are
-put together from a memo of words. Texts that contain an added token, such as
+so each distinct word is encoded once per Python worker and texts are put
+together from a memo of words. Words of letters need merges only. If the
+vocabulary numbers its pieces in the order of its merges, as most do, tiktoken
+applies these several times faster, with the same outcome. Texts that contain an added token, such as
 <|endoftext|>, are handed to the library whole, as are all texts for vocabularies
 that normalise texts or split them in another way.
 """
@@ -14,7 +16,7 @@ import functools
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -68,15 +70,33 @@ class TextEncoder:
         self._added = [token["content"] for token in spec["added_tokens"]]
         size = self._library.get_vocab_size()
         self._packed = [k.to_bytes(4, "little") for k in range(size)]
+        self._ranked = self._ranked_merges(spec["model"])
         self._memo: dict[str, bytes] = {}
         self._memo_words = memo_words
 
+    @staticmethod
+    def _ranked_merges(model: dict) -> Callable[[str], list[int]] | None:
+        """The vocabulary's merges in tiktoken, if its ids tell their order."""
+        ids = model["vocab"]
+        merged = [ids["".join(x) if isinstance(x, list) else x.replace(" ", "")] for x in model["merges"]]
+        letters = {letter: k for k, letter in _BYTE_LETTERS.items()}
+        ranks = {bytes(map(letters.get, x)): k for x, k in ids.items() if letters.keys() >= set(x)}
+        plain = not model.get("ignore_merges") and all(bytes([k]) in ranks for k in range(256))
+        if not plain or merged != sorted(set(merged)) or len(ranks) != 256 + len(merged):
+            return None
+        import tiktoken
+
+        whole = tiktoken.Encoding("merges", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+        return whole.encode_ordinary
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
     def _merge(self, word: str) -> bytes:
         """The ids of a word of letters, which the vocabulary never splits: its merges apply at once."""
+        if self._ranked:
+            return b"".join([self._packed[k] for k in self._ranked(word)])
         letters = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
         return b"".join([self._packed[x.id] for x in self._library.model.tokenize(letters)])
 

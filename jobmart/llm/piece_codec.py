@@ -17,7 +17,8 @@ from __future__ import annotations
 import functools
 import heapq
 import re
-from itertools import chain
+from array import array
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from jobmart.llm.corpus import read_corpus, text_slices, vocabulary
 
 #: How the vocabulary writes a space.
 BLANK = "▁"
-#: Words kept per Python worker, about 250 bytes each; a full memo starts anew.
+#: Words kept per Python worker, about 200 bytes each; a full memo starts anew.
 MEMO_WORDS = 800_000
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _MARKS = ".,;:!?|$%&*#)"
@@ -42,7 +43,7 @@ class PieceCodec:
         from sentencepiece import SentencePieceProcessor
 
         self.library = vocab = SentencePieceProcessor(model_file=path)
-        self._pieces: dict[str, int] = {}
+        self._packed: dict[str, bytes] = {}  # ids of pieces
         self._ranks: dict[str, float] = {}  # the lower, the sooner two parts become this piece
         self._bytes: dict[int, int] = {}
         for k in range(vocab.get_piece_size()):
@@ -50,29 +51,26 @@ class PieceCodec:
             if vocab.is_byte(k):
                 self._bytes[int(piece[1:-1], 16)] = k
             elif not (vocab.is_control(k) or vocab.is_unknown(k) or vocab.is_unused(k)):
-                self._pieces[piece], self._ranks[piece] = k, -vocab.get_score(k)
-        if any(BLANK in piece.lstrip(BLANK) for piece in self._pieces):
+                self._packed[piece], self._ranks[piece] = np.int32(k).tobytes(), -vocab.get_score(k)
+        if any(BLANK in piece.lstrip(BLANK) for piece in self._packed):
             self._split = re.compile(r"(?s).+")  # merges may cross words
         else:
             # Marks that no piece has after a letter end a word too, and so do line ends that are in no piece.
-            joined = {mark for piece in self._pieces for mark in _AFTER_LETTER.findall(piece)}
+            joined = {mark for piece in self._packed for mark in _AFTER_LETTER.findall(piece)}
             ends = re.escape("".join(sorted(set(_MARKS) - joined)) or BLANK)
-            wall = "" if any("\n" in piece for piece in self._pieces) else r"\n"
+            wall = "" if any("\n" in piece for piece in self._packed) else r"\n"
             self._split = re.compile(
                 rf"{BLANK}*[{_LETTERS}]+(?=[{ends}])|{BLANK}*[^{BLANK}{wall}]+|{BLANK}+|\n"
             )
-        self._memo: dict[str, tuple[int, ...]] = {}
+        self._memo: dict[str, bytes] = {}
         self._memo_words = memo_words
 
-    def merge(self, word: str) -> tuple[int, ...]:
-        """The ids of one normalised word, by the agenda."""
+    def merge(self, word: str) -> bytes:
+        """The ids of one normalised word as 32-bit integers, by the agenda."""
         ranks, parts = self._ranks, list(word)
         end = len(parts)
-        agenda = []
-        for k in range(end - 1):
-            union = parts[k] + parts[k + 1]
-            if union in ranks:
-                agenda.append((ranks[union], k, k + 1, union))
+        unions = list(map(add, word, word[1:]))
+        agenda = [(ranks[x], k, k + 1, x) for k, x in enumerate(unions) if x in ranks]
         heapq.heapify(agenda)
         before, after = list(range(-1, end)), list(range(1, end + 1))
         while agenda:
@@ -86,25 +84,24 @@ class PieceCodec:
                 heapq.heappush(agenda, (ranks[longer], left, far, longer))
             if near >= 0 and (longer := parts[near] + union) in ranks:
                 heapq.heappush(agenda, (ranks[longer], near, left, longer))
-        parts, ids = [x for x in parts if x], self._pieces
         try:
-            return tuple([ids[x] for x in parts])
+            return b"".join([self._packed[x] for x in parts if x])
         except KeyError:  # a character that no piece covers
-            return tuple(chain.from_iterable(map(self._ids, parts)))
+            return b"".join(map(self._ids, parts))
 
-    def _ids(self, piece: str) -> list[int]:
-        if piece in self._pieces:
-            return [self._pieces[piece]]
-        return [self._bytes.get(x, self.library.unk_id()) for x in piece.encode()]
+    def _ids(self, piece: str) -> bytes:
+        if piece in self._packed or not piece:
+            return self._packed.get(piece, b"")
+        return np.array([self._bytes.get(x, self.library.unk_id()) for x in piece.encode()], np.int32).tobytes()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each whole text."""
         if len(self._memo) > self._memo_words:
             self._memo = {}
         words = [self._split.findall(x) for x in self.library.normalize(texts)]
         for word in set().union(*words).difference(self._memo):
             self._memo[word] = self.merge(word)
-        return [list(chain.from_iterable(map(self._memo.__getitem__, x))) for x in words]
+        return [np.frombuffer(b"".join(map(self._memo.__getitem__, x)), np.int32) for x in words]
 
 
 @functools.cache
@@ -120,12 +117,12 @@ def piece_ids(text: Column, path: str) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         use, ids, decoded, same = codec(path), [], [], []
         for part in text_slices(texts):
-            own = use.encode(part)
-            same += [a == b for a, b in zip(own, use.library.encode(part, num_threads=1), strict=True)]
-            decoded += use.library.decode(own, num_threads=1)
+            own, theirs = use.encode(part), use.library.encode(part, num_threads=1)
+            same += [len(a) == len(b) and a.tobytes() == array("i", b).tobytes() for a, b in zip(own, theirs, strict=True)]
+            # Equal ids needn't become Python's numbers again.
+            decoded += use.library.decode([b if x else a.tolist() for a, b, x in zip(own, theirs, same[-len(own) :])], num_threads=1)
             ends = np.cumsum([0, *map(len, own)])
-            flat = np.fromiter(chain.from_iterable(own), np.int32, ends[-1])
-            ids.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)))
+            ids.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(own))))
         return pa.StructArray.from_arrays(
             [pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *ids]), pa.array(decoded, pa.string()), pa.array(same, pa.bool_())],
             names=["ids", "decoded", "matches_library"],

@@ -51,7 +51,8 @@ def test_special_tokens_in_a_text_keep_their_ids(bytes_path):
 
 def test_agenda_merges_like_the_library():
     path, texts = vocabulary("piece_bpe_32k.model"), random_texts(20_000)
-    assert piece_codec.PieceCodec(path, memo_words=500).encode(texts) == SentencePieceProcessor(model_file=path).encode(texts)
+    found = piece_codec.PieceCodec(path, memo_words=500).encode(texts)
+    assert [x.tolist() for x in found] == SentencePieceProcessor(model_file=path).encode(texts)
 
 
 def test_pieces_round_trip(corpus, odd):
