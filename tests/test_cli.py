@@ -8,7 +8,7 @@ from tests.conftest import sf
 
 
 def test_every_job_is_callable():
-    assert len(JOBS) == 77
+    assert len(JOBS) == 81
     assert all(callable(fn) for fn in JOBS.values())
 
 
