@@ -4,6 +4,10 @@ In each rendering one speaker is the assistant whose words are learned, and all
 others are users with names. System messages stay as they are and are no
 speaker's. Marks for training cover the assistant's messages and their ends.
 
+What people write can't open or end a turn: a space parts the first two
+characters of a turn mark inside a message or name ("< |im_end|>"), and line
+breaks in names become spaces.
+
 Long dialogues come in parts of a fixed number of turns, so no row or task has
 to hold a conversation of unbounded length. Where turn numbers are missing or
 repeat, so that such a part would hold more messages than turns, the dialogue is
@@ -22,6 +26,13 @@ SYSTEM = "system"
 #: Turns in a part, and the most messages; most dialogues have one part.
 PART_TURNS = 256
 START, END = "<|im_start|>", "<|im_end|>\n"
+#: What both turn marks begin with, and how it is written inside messages and names.
+MARK, PARTED_MARK = "<|im_", "< |im_"
+
+
+def unmarked(text: F.Column) -> F.Column:
+    """The text without turn marks."""
+    return F.replace(text, F.lit(MARK), F.lit(PARTED_MARK))
 
 
 def parts_by_place(rows: DataFrame, part_turns: int) -> DataFrame:
@@ -88,9 +99,9 @@ def perspectives(
                 (m["speaker"] == F.col("assistant")).alias("own"),
                 F.when(m["speaker"] == SYSTEM, F.lit(f"{START}{SYSTEM}\n"))
                 .when(m["speaker"] == F.col("assistant"), F.lit(f"{START}assistant\n"))
-                .otherwise(F.concat(F.lit(f"{START}user name="), m["speaker"], F.lit("\n")))
+                .otherwise(F.concat(F.lit(f"{START}user name="), F.translate(unmarked(m["speaker"]), "\r\n", "  "), F.lit("\n")))
                 .alias("head"),
-                F.concat(m["text"], F.lit(END)).alias("body"),
+                F.concat(unmarked(m["text"]), F.lit(END)).alias("body"),
             ),
         ),
     )

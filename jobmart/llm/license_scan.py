@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,13 +29,15 @@ class Notice:
     """A license's label and the words of a notice; up to ``errors`` characters may differ.
 
     None of them may be in the ``telling`` parts, which tell the license from
-    others (with spaces, they are whole words), or in a number.
+    others (with spaces, they are whole words), or in a number. Where one of the
+    ``others`` follows, the words belong to another license that shares them.
     """
 
     label: str
     words: str
     errors: int = 2
     telling: tuple[str, ...] = ()
+    others: tuple[str, ...] = ()
 
 
 #: Wordings that name a license wherever they stand, exactly.
@@ -49,12 +52,24 @@ NOTICES = (
     Notice("apache-2", "apache license version 2"),
     Notice("cc-by-nc", "cc by nc", 1, (" cc", " nc ")),
     Notice("mit", "released under the mit license", telling=(" mit ",)),
-    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", 6),
+    # Font, data and other licenses begin alike, but grant a copy of something else or other rights.
+    Notice(
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+        "documentation files the software to deal in the software without restriction",
+        8,
+        (" this software ", " deal in "),
+    ),
     Notice("apache-2", "licensed under the apache license version 2", 3),
     Notice("cc-by-nc", "licensed under cc by nc", telling=(" nc ",)),
     Notice("cc-by-nc", "creative commons attribution noncommercial", 3, ("non",)),
     Notice("gpl-3", "gnu general public license version 3", 3, (" gnu ",)),
-    Notice("bsd", "redistribution and use in source and binary forms with or without modification", 6),
+    Notice(
+        "bsd",
+        "redistribution and use in source and binary forms with or without modification",
+        6,
+        others=(" may not be called ", " must include the following acknowledgment "),
+    ),
 )
 
 # A-Z become a-z; other ASCII characters than letters and digits become spaces.
@@ -86,10 +101,14 @@ def _pattern(notice: Notice) -> regex.Pattern:
 
 
 _NUMBER = re.compile(rb"[0-9]+")
+#: Characters after a notice in which its license goes on.
+LICENSE_CHARS = 2_500
 
 
 def _tells(text: bytes, start: int, end: int, notice: Notice) -> bool:
-    """Whether the whole words around a match have the notice's telling parts and the same numbers."""
+    """Whether the whole words around a match have the notice's telling parts and numbers, and no other license follows."""
+    if any(text.find(x.encode(), end, end + LICENSE_CHARS) >= 0 for x in notice.others):
+        return False
     found = text[text.rfind(b" ", 0, start + 1) : text.find(b" ", end - 1) + 1]
     return all(x.encode() in found for x in notice.telling) and _NUMBER.findall(found) == _NUMBER.findall(
         notice.words.encode()
@@ -119,13 +138,13 @@ def scan(text: str, phrases: tuple[Notice, ...] = PHRASES, notices: tuple[Notice
     """Words, exact phrases (``base``), all spans and the best likeness (0 to 1) of a whole text."""
     words = text.encode().translate(_WORD_BYTES).split()
     joined = b" %s " % b" ".join(words)
+    spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)  # one before each word, and the last
 
     def span(label: str, start: int, end: int, errors: int) -> dict:
-        first = joined.count(b" ", 0, start + 1) - 1
         return {
             "label": label,
-            "first_word": first,
-            "last_word": first + joined.count(b" ", start + 1, end),
+            "first_word": int(np.searchsorted(spaces, start, "right")) - 1,
+            "last_word": int(np.searchsorted(spaces, end, "left")) - 1,
             "errors": errors,
         }
 
@@ -134,12 +153,12 @@ def scan(text: str, phrases: tuple[Notice, ...] = PHRASES, notices: tuple[Notice
         for x in phrases
         for at in _places(joined, b" %s " % x.words.encode())
     ]
-    near, score = [], float(bool(base))
+    exact, near, score = {(x["label"], x["first_word"], x["last_word"]) for x in base}, [], float(bool(base))
     for x in notices:
         for start, end, errors in fuzzy_matches(joined, x):
             start, end = start + (joined[start] == 32), end - (joined[end - 1] == 32)
             found = span(x.label, start, end, errors)
-            if found not in base:
+            if errors or (x.label, found["first_word"], found["last_word"]) not in exact:
                 near.append(found)
             score = max(score, 1 - errors / len(x.words))
     spans = sorted(base + near, key=lambda x: (x["first_word"], x["last_word"], x["label"], x["errors"]))

@@ -46,21 +46,25 @@ def pack(
     encoded = docs.select(
         F.col(doc_id).alias("doc_id"), F.concat(token_ids(F.col(text), vocabulary_path), end).alias("doc_ids")
     ).withColumn("doc_tokens", F.expr("length(doc_ids) div 4"))
-    # The piece of binary digit b starts where all digits above b end.
+    # The piece of binary digit b starts where all digits above b end. Ids are cut
+    # inside the list of pieces, so that no piece's row carries its whole document, and
+    # from a variable: a column would be copied out of its row for each piece.
     pieces = F.expr(
-        f"""concat(
-          transform(
-            slice(sequence(0L, doc_tokens div {sequence_tokens}), 1, int(doc_tokens div {sequence_tokens})),
-            k -> struct(k * {sequence_tokens} AS start, {top} AS bucket)),
-          transform(
-            filter(sequence({top}, 0, -1), b -> b < {top} AND (shiftright(doc_tokens, b) & 1) = 1),
-            b -> struct(shiftleft(shiftright(doc_tokens, b + 1), b + 1) AS start, b AS bucket)))"""
+        f"""flatten(transform(array(doc_ids), ids -> transform(
+          concat(
+            transform(
+              slice(sequence(0L, doc_tokens div {sequence_tokens}), 1, int(doc_tokens div {sequence_tokens})),
+              k -> struct(k * {sequence_tokens} AS start, {top} AS bucket)),
+            transform(
+              filter(sequence({top}, 0, -1), b -> b < {top} AND (shiftright(doc_tokens, b) & 1) = 1),
+              b -> struct(shiftleft(shiftright(doc_tokens, b + 1), b + 1) AS start, b AS bucket))),
+          x -> struct(x.start, x.bucket, substring(ids, int(4 * x.start + 1), int(shiftleft(4, x.bucket))) AS ids))))"""
     )
-    return encoded.select("doc_id", "doc_ids", "doc_tokens", F.inline(pieces)).select(
+    return encoded.select("doc_id", "doc_tokens", F.inline(pieces)).select(
         "doc_id",
         "start",
         F.expr("shiftleft(1L, bucket)").alias("length"),
-        F.expr("substring(doc_ids, int(4 * start + 1), int(shiftleft(4, bucket)))").alias("ids"),
+        "ids",
         "doc_tokens",
         F.monotonically_increasing_id().alias("sequence_id"),
         F.lit(0).cast("bigint").alias("offset"),

@@ -24,23 +24,32 @@ STOP_WORDS = (
 )
 
 
+#: Tags of the languages that the stop words cover.
+PROSE_LANGS = ("en", "fr", "de", "es")
+
+
 @dataclass(frozen=True)
 class Rule:
-    """A measure with its bounds; texts of fewer than ``min_words`` words pass."""
+    """A measure with its bounds; texts of fewer than ``min_words`` words pass.
+
+    A rule with ``langs`` judges only documents tagged with one of them: bounds
+    on words that suit one language reject good prose in another.
+    """
 
     measure: str
     low: float | None = None
     high: float | None = None
     min_words: int = 0
+    langs: tuple[str, ...] = ()
 
 
 #: Documents that every threshold table rejects: too short, or a third of repeated passages.
 BASE_RULES = (Rule("n_words", low=20), Rule("repeat_word_percent", high=30))
-#: Bounds that prose in the four languages keeps with room to spare.
+#: Bounds that prose keeps with room to spare.
 RULES = (
-    Rule("mean_word_chars", low=2.5, high=15.0),
+    Rule("mean_word_chars", low=2.5, high=15.0, langs=PROSE_LANGS),
     Rule("symbol_ratio", high=0.05),
-    Rule("stop_word_ratio", low=0.02, min_words=50),
+    Rule("stop_word_ratio", low=0.02, min_words=50, langs=PROSE_LANGS),
     Rule("dup_line_ratio", high=0.5),
 )
 
@@ -57,12 +66,15 @@ def failed(rules: tuple[Rule, ...]) -> Column:
             out = out | (value < rule.low)
         if rule.high is not None:
             out = out | (value > rule.high)
-        broken.append(F.when(out & (F.col("n_words") >= rule.min_words), F.lit(rule.measure)))
+        out = out & (F.col("n_words") >= rule.min_words)
+        if rule.langs:
+            out = out & F.col("lang").isin(*rule.langs)
+        broken.append(F.when(out, F.lit(rule.measure)))
     return F.array_compact(F.array(*broken))
 
 
-def measure(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, counts and ratios) of every row; a null text has no words.
+def measure(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str | None = None) -> DataFrame:
+    """(doc_id, lang, counts and ratios) of every row; a null text has no words.
 
     ``n_repeat_words`` counts the words in passages of eight words that occur
     twice or more in the text, their first occurrence included. Passages are
@@ -72,7 +84,11 @@ def measure(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Data
     stop_words = ", ".join(f"'{x}'" for x in dict.fromkeys(STOP_WORDS.split()))
     blank = F.expr(f"translate(text, {_BLANKS}, '     ')")
     return (
-        docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+        docs.select(
+            F.col(doc_id).alias("doc_id"),
+            F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
+            (F.col(lang) if lang else F.lit(None)).cast("string").alias("lang"),
+        )
         .withColumns(
             {
                 "words": F.array_remove(F.split(blank, " "), ""),
@@ -82,6 +98,7 @@ def measure(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Data
         )
         .select(
             "doc_id",
+            "lang",
             "n_symbols",
             F.size("words").cast("bigint").alias("n_words"),
             F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
@@ -137,17 +154,23 @@ def _ratio(part: Column, whole: str) -> Column:
 
 
 def apply_rules(
-    docs: DataFrame, rules: tuple[Rule, ...] = RULES, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    rules: tuple[Rule, ...] = RULES,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    lang: str | None = None,
 ) -> DataFrame:
     """Measures of every row with ``base_failed``, ``kept`` and the names of the broken rules.
 
+    ``lang`` names the column with language tags. Where it is null, or no
+    column is named, rules for some languages aren't applied.
     Repeated rows are judged alike, a null doc_id stays null, other columns
     are left out, and an empty table gives no rows.
     """
     # Always true, but no constant to the optimizer, which would else copy all measures into a filter on a verdict.
     measured = F.spark_partition_id() >= 0
     return (
-        measure(docs, doc_id, text)
+        measure(docs, doc_id, text, lang)
         .withColumn("broken", failed(BASE_RULES + rules))
         .withColumn("base_failed", measured & (F.size(failed(BASE_RULES)) > 0))
         .withColumn("kept", measured & (F.size("broken") == 0))
@@ -156,7 +179,7 @@ def apply_rules(
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    return apply_rules(read_corpus(spark, root)).select(
+    return apply_rules(read_corpus(spark, root), lang="lang").select(
         "doc_id",
         "n_words",
         "word_chars",

@@ -48,6 +48,17 @@ def test_verdicts_filter_and_follow_the_table(corpus, odd):
     assert quality_rules.apply_rules(odd.limit(0)).count() == 0
 
 
+def test_prose_of_other_languages_stays(spark):
+    russian = "Утром старый мастер открыл окно и долго смотрел на реку за садом. Вода была тихая, и лодки стояли у берега. "
+    chinese = "\n".join(f"第{k}天早上老人打开窗户看着花园后面的河水很久没有说话" for k in range(60))
+    rows = [("ru", russian + "\n".join(f"{russian[k:]} {k}" for k in (7, 19)), "ru"), ("zh", chinese, "zh")]
+    keywords = " ".join(f"cheap{k} shoes{k}" for k in range(60))  # made up: a list of search terms
+    rows += [("list", keywords, "en"), ("untagged", keywords, None)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, lang string")
+    broken = {r.doc_id: set(r.broken) - {"repeat_word_percent"} for r in quality_rules.apply_rules(docs, lang="lang").collect()}
+    assert broken == {"ru": set(), "zh": set(), "list": {"stop_word_ratio"}, "untagged": set()}
+
+
 def junk(text: str, kind: int) -> str:
     words = text.split()
     if kind == 0:
@@ -152,6 +163,31 @@ def test_similar_licenses_are_told_apart(text, labels):
     assert {x["label"] for x in license_scan.scan(f"Some words. {text}. And more.")["spans"]} == labels
 
 
+GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of"
+USE = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+
+
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        (f'{GRANT} this software and associated documentation files (the "Software"), to deal in the Software without restriction, including', {"mit"}),
+        (f"{GRANT} the Font Software, to use, study, copy, merge, embed, modify, redistribute, and sell modified copies", set()),
+        (f'{GRANT} the Unicode data files and any associated documentation (the "Data Files") or Unicode software', set()),
+        (f'{GRANT} this software and associated documentation files (the "Software"), to deal with the Software without restriction', set()),
+        (f"{USE} the following conditions are met: Neither the name of the holder may be used to endorse products", {"bsd"}),
+        (f'{USE} {"these conditions are met. " * 40} Products derived from this software may not be called "Apache"', set()),
+    ],
+)
+def test_licenses_with_shared_wordings_are_told_apart(text, labels):
+    assert {x["label"] for x in license_scan.scan(text)["spans"]} == labels
+
+
+def test_places_in_texts_full_of_notices():
+    found = license_scan.scan("cc by nc " * 20_000)
+    assert [(x["first_word"], x["last_word"]) for x in found["base"]] == [(3 * k, 3 * k + 2) for k in range(20_000)]
+    assert found["spans"] == found["base"]
+
+
 def test_exact_phrases_are_listed_once():
     found = license_scan.scan("Available under the MIT license.")
     assert found["spans"] == found["base"] == [{"label": "mit", "first_word": 1, "last_word": 4, "errors": 0}]
