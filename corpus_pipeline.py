@@ -27,8 +27,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that break none of the quality rules."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return quality_rules.apply_rules(rows, doc_id="row").where("kept").select("doc_id.*")
+    lang = "lang" if "lang" in docs.columns else None
+    rows = docs.select(F.struct("*").alias("row"), "text", *filter(None, [lang]))
+    return quality_rules.apply_rules(rows, doc_id="row", lang=lang).where("kept").select("doc_id.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
