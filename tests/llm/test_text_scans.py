@@ -231,7 +231,42 @@ def test_random_strings_stand_out_from_words(spark):
     rows += [("numbers", "see 1234567890123456789012"), ("marks", "-" * 60)]
     found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id string, text string"))
     share = {r.doc_id: r.found for r in found.groupBy("doc_id").agg(F.avg((F.size("spans") > 0).cast("int")).alias("found")).collect()}
-    assert share["random"] > 0.9 and share["words"] < 0.04 and share["numbers"] == share["marks"] == 0
+    assert share["random"] > 0.9 and share["words"] < 0.01 and share["numbers"] == share["marks"] == 0
+
+
+def test_paths_names_and_addresses_are_no_secrets(spark):
+    rng = random.Random(13)
+    words = "client server request handler config session upload index table column parser default value user error".split()
+
+    def some(least: int, most: int) -> list[str]:
+        return [rng.choice(words) for _ in range(rng.randint(least, most))]
+
+    rows = [("path", f"/srv/{'/'.join(some(3, 6))}{rng.randrange(100)}.py") for _ in range(1000)]
+    rows += [("camel", "".join(x.title() for x in some(4, 7))) for _ in range(1000)]
+    rows += [("snake", "_".join(some(4, 7))) for _ in range(1000)]
+    rows += [("web", f"https://{rng.choice(words)}.example/{'-'.join(some(3, 6))}/{rng.randrange(10**6)}") for _ in range(1000)]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id string, text string"))
+    wrong = {r.doc_id: r["count"] for r in found.where("size(spans) > size(base)").groupBy("doc_id").count().collect()}
+    assert all(n <= 10 for n in wrong.values())
+
+
+def test_texts_full_of_secrets(spark):
+    """Made-up secrets: known forms that hold or touch candidates, and random strings between them."""
+    rng, letters = random.Random(14), string.ascii_letters + string.digits
+    lone = ["".join(rng.choice(letters) for _ in range(40)) for _ in range(700)]
+    forms = ["token: abcdefghijabcdefghijabc.defghijabcdefghijabcdefg", "xxxxxxxxxxxxxxxsecret=abcdefgh", "é passwd = short12"]
+    text = "".join(f"é {rng.choice(forms)} {x}, " for x in lone)
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    r = secret_scan.find_secrets(table).select("*", secret_scan.masked().alias("masked")).first()
+    assert [tuple(x) for x in r.base] == plain_secrets(text)
+    extra = [text[x.start : x.end] for x in r.spans if x.kind == "random"]
+    assert set(extra) <= set(lone) and len(extra) > 690
+    expected, at = "", 0
+    for x in r.spans:
+        if x.start > at or not at:
+            expected += text[at : x.start] + secret_scan.MASK
+        at = max(at, x.end)
+    assert r.masked == expected + text[at:]
 
 
 def test_masks_cover_spans_that_overlap(spark):
