@@ -36,6 +36,8 @@ RATE = 0.5
 THRESHOLD = 0.7
 #: Words that a task remembers, about 200 bytes each; a full memo starts anew.
 MEMO_WORDS = 400_000
+#: Words whose n-grams are hashed together, which takes many times the words' memory.
+SLICE_WORDS = 20_000
 #: The bucket of a word that repeats the one before it.
 _REPEAT = 0
 
@@ -57,6 +59,11 @@ def word_buckets(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), (np.concatenate(hashes) % np.uint64(BUCKETS)).astype(np.int64)
 
 
+def word_slices(words: list[bytes]) -> Iterator[list[bytes]]:
+    """The words in lists that are short enough for ``word_buckets``."""
+    return (words[k : k + SLICE_WORDS] for k in range(0, len(words), SLICE_WORDS))
+
+
 def _pair_buckets(heads: np.ndarray) -> np.ndarray:
     """Buckets of neighbouring words from the words' own hashes."""
     pairs = (heads[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ heads[1:]) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(40)
@@ -85,9 +92,12 @@ class Words:
 def features(texts: Iterable[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each text its buckets, each once, and the share of all its features that fall in them."""
     rows, words = Words().read(texts)
-    owners, buckets = word_buckets(words)
-    order = np.argsort(owners, kind="stable")
-    flat, sizes = buckets[order], np.bincount(owners, minlength=len(words))
+    flat, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for part in word_slices(words):
+        owners, buckets = word_buckets(part)
+        flat.append(buckets[np.argsort(owners, kind="stable")].astype(np.int32))
+        sizes.append(np.bincount(owners, minlength=len(part)))
+    flat, sizes = np.concatenate(flat), np.concatenate(sizes)
     starts, heads = np.cumsum(sizes) - sizes, np.array([zlib.crc32(x) for x in words], np.uint64)
     found = []
     for row in rows:
@@ -177,11 +187,11 @@ class Scorer:
         if len(self._sizes) > self._memo_words:
             self._forget()
         rows, new = self._words.read(texts)
-        if new:
-            owners, buckets = word_buckets(new)
-            self._sums.extend(np.bincount(owners, self._weights[buckets], len(new)))
-            self._sizes.extend(np.bincount(owners, minlength=len(new)))
-            self._heads.extend(map(zlib.crc32, new))
+        for part in word_slices(new):
+            owners, buckets = word_buckets(part)
+            self._sums.extend(np.bincount(owners, self._weights[buckets], len(part)))
+            self._sizes.extend(np.bincount(owners, minlength=len(part)))
+            self._heads.extend(map(zlib.crc32, part))
         sums, sizes, heads = np.array(self._sums), np.array(self._sizes), np.array(self._heads)
         found = []
         for row in rows:

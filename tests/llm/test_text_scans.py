@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -88,6 +89,19 @@ def test_classifier_without_labels_is_undecided(labelled):
     assert {r[0] for r in labelled.select(quality_classifier.quality_score(F.col("text"), model)).collect()} == {0.5}
 
 
+def test_features_of_many_distinct_words_take_little_memory():
+    texts = [" ".join(f"word{k}" for k in range(start, start + 1000)) for start in range(0, 200_000, 1000)]
+    tracemalloc.start()
+    try:
+        found = quality_classifier.features(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 150e6
+    alone = quality_classifier.features(texts[-1:])
+    assert all((x == y).all() for x, y in zip(found[-1], alone[0], strict=True))
+
+
 def plain_phrases(text: str | None) -> list[tuple[int, str]]:
     lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
