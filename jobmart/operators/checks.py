@@ -11,22 +11,32 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Keys that one task counts. It holds them all in memory, as most occur once.
+KEYS_PER_TASK = 250_000
 
-def duplicate_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
-    """(table_name, key_value, n_rows) for repeated keys, plus one row for null keys."""
+
+def duplicate_keys(df: DataFrame, table_name: str, key: str, rows: int | None = None) -> DataFrame:
+    """(table_name, key_value, n_rows) for repeated keys, plus one row for null keys.
+
+    ``rows`` is the table's number of rows, if known, or a number above it. Keys
+    are then dealt to as many tasks as that takes, so a task's memory doesn't grow with the table.
+    """
+    keys = df.select(F.col(key).alias("key_value"))
+    if rows is not None:
+        keys = keys.repartition(rows // KEYS_PER_TASK + 1, "key_value")
     return (
-        df.groupBy(F.col(key).alias("key_value"))
+        keys.groupBy("key_value")
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
         .where((F.col("n_rows") > 1) | F.col("key_value").isNull())
         .select(F.lit(table_name).alias("table_name"), F.col("key_value").cast("bigint"), "n_rows")
     )
 
 
-def primary_key_violations(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Duplicate or null keys of several tables, given as name -> (frame, key)."""
+def primary_key_violations(tables: Mapping[str, tuple[DataFrame, str]], rows: int | None = None) -> DataFrame:
+    """Duplicate or null keys of several tables, given as name -> (frame, key); ``rows`` is as in ``duplicate_keys``."""
     out = None
     for name, (df, key) in tables.items():
-        part = duplicate_keys(df, name, key)
+        part = duplicate_keys(df, name, key, rows)
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from jobmart.operators import checks
 from jobmart.plans import star, warehouse as w
 from tests.conftest import sf
 from tests.oracle import assert_frames_close, assert_same
@@ -56,6 +57,14 @@ def test_later_load_continues_keys(spark, scratch):
     assert sal.count() == sal.select("salary_id").distinct().count()
 
 
+def test_repeated_keys_are_counted_by_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(checks, "KEYS_PER_TASK", 10)
+    rows = spark.range(200).selectExpr("id % 100 AS id")
+    found = checks.duplicate_keys(rows, "T", "id", rows=200).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.key_value, r.n_rows) for r in found) == [(k, 2) for k in range(100)]
+    assert len({r.task for r in found}) > 10
+
+
 def test_violation_writes_nothing(spark, scratch):
     wh = w.Warehouse(spark, f"{scratch}/wh").create_tables()
     s = star.Star.from_root(spark, sf("sf0.001"))
