@@ -9,6 +9,7 @@ times on both sides of midnight and a leap day.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -19,6 +20,7 @@ from jobmart.operators.checks import primary_key_violations
 from jobmart.operators.ordering import dense_row_numbers
 from jobmart.plans import charts, reports, warehouse as w
 from jobmart.plans.star import Star
+from jobmart.session import shared_dir
 from jobmart.sources.csv_files import read_csv_typed
 from jobmart.streaming.loads import audit_counts
 
@@ -103,6 +105,16 @@ def test_companies(golden):
     assert [(r.key_value, r.n_rows) for r in pk] == [(2, 2)]
 
 
+def test_facts_of_a_first_load_are_staged_once(golden, spark, scratch):
+    star, _ = golden
+    folders = f"{shared_dir(spark)}/jobmart/*"
+    before = set(glob.glob(folders))
+    w.load_star(star, w.Warehouse(spark, f"{scratch}/wh"))
+    (staged,) = set(glob.glob(folders)) - before
+    facts = spark.read.parquet(f"{staged}/facts")
+    assert facts.count() == 5 and "company_name" not in facts.columns
+
+
 def test_reports(golden):
     star, _ = golden
     f = star.facts
