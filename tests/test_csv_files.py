@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import csv
+import glob
 import os
 
 from pyspark.sql import functions as F
 
 from jobmart.plans.csv_landing import read_posting_files
 from jobmart.plans.warehouse import Warehouse
+from jobmart.session import shared_dir
 from jobmart.sources.csv_files import Layout, read_csv_landing
 from jobmart.streaming.common import run_to_end
 from jobmart.streaming.loads import CsvFileLoad
@@ -69,3 +71,22 @@ def test_csv_stream_reports_each_file_once(spark, scratch):
     log = Warehouse(spark, f"{scratch}/wh").read("ETLLog")
     assert log.where("table_name = 'FactJobPostings'").count() == 2
     assert log.select(F.sum("rows_appended")).first()[0] == 3 * 2 + 4
+
+
+def test_csv_lines_are_stored_once_however_many_lookup_rows_match(spark, scratch):
+    header = ["job_id", "company_id", "company_name", "views", "applies"]
+    write_file(f"{scratch}/in/b/postings.csv", [header, [1, 10, "A", 4, 1], [2, "", "C", 1, 1]], 1_000_000_000)
+    write_file(f"{scratch}/in/a/postings.csv", [header, [1, 10, "Z", 9, 9], [2, 13, "C", "", 1]], 1_000_000_100)
+    lookups = [
+        spark.createDataFrame([(10, "9"), (10, "2")], "company_id long, company_size string"),
+        spark.createDataFrame([(10, "Tea"), (10, "Ink"), (10, None)], "company_id long, industry string"),
+    ]
+    stages = f"{shared_dir(spark)}/jobmart/stage-*"
+    before = set(glob.glob(stages))
+    wh = Warehouse(spark, f"{scratch}/wh").create_tables()
+    run_to_end(CsvFileLoad(f"{scratch}/in", wh, lambda: lookups).start("postings.csv", f"{scratch}/checkpoint"))
+    (stored,) = set(glob.glob(stages)) - before
+    assert spark.read.parquet(stored).count() == 4
+    facts = wh.read("FactJobPostings").select("job_id", "company_id", "salary_id", "date_id", "views", "apply_rate")
+    assert sorted(map(tuple, facts.collect())) == [(1, 10, 1, 1, 4, 25.0), (2, 13, 4, 4, 0, None)]
+    assert sorted(map(tuple, wh.read("DimCompany").collect())) == [(10, "A", "2", "Ink"), (13, "C", None, None)]
